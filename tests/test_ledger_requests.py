@@ -89,4 +89,4 @@ def test_validate_request_rules(spark):
     ]
     # Every adjacent pair counts, so the second --prefix takes the word after it.
     assert got[10].style == "--bucket" and got[10].bucket == "a"
-    assert got[8].count == -1 and got[8].size == 3
+    assert got[8]["count"] == -1 and got[8]["size"] == 3
