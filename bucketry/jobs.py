@@ -26,6 +26,7 @@ from .functions.keyspace import DEFAULT_STYLE, key_prefix, resolve_style
 from .functions.payload import check_size
 from .operators.compare import missing_objects
 from .operators.fill import fill_plan, generate_keys
+from .plans.dry_run import planned
 from .session import freeze
 from .sources.storage import Bucket, copy_objects, delete_objects, list_objects, write_payloads
 
@@ -93,16 +94,6 @@ def frozen_listing(spark: SparkSession, bucket: Bucket, style: str | None, parti
     return freeze(listing.dropDuplicates(["key"]))
 
 
-def _planned(rows: DataFrame, action: str, with_bytes: bool) -> DataFrame:
-    return rows.select(
-        "key",
-        F.lit(action).alias("action"),
-        F.lit("planned").alias("status"),
-        (F.col("size") if with_bytes else F.lit(None)).cast("bigint").alias("bytes"),
-        F.lit(None).cast("string").alias("error"),
-    )
-
-
 def plan_sync(
     spark: SparkSession,
     origin: Bucket,
@@ -119,7 +110,7 @@ def plan_sync(
     o = frozen_listing(spark, origin, style, partitions, origin_listing)
     d = frozen_listing(spark, dest, style, partitions, dest_listing)
     missing = missing_objects(o, d)
-    ledger = freeze(_planned(missing, "copy", True))
+    ledger = freeze(planned(missing, "copy", True))
     report = _report(
         spark, "sync", started, origin_objects=o.count(), dest_objects=d.count(), missing_objects=ledger.count(),
         written=0, deleted=0, failed=0,
@@ -181,7 +172,7 @@ def plan_move(
     started = time.monotonic()
     o = frozen_listing(spark, origin, style, partitions, origin_listing)
     d = frozen_listing(spark, dest, style, partitions, dest_listing)
-    ledger = freeze(_planned(missing_objects(o, d), "copy", True).unionByName(_planned(o, "delete", False)))
+    ledger = freeze(planned(missing_objects(o, d), "copy", True).unionByName(planned(o, "delete", False)))
     counts = ledger.groupBy().agg(F.count_if(F.col("action") == "copy").alias("m")).first()
     report = _report(
         spark, "move", started, origin_objects=o.count(), dest_objects=d.count(), missing_objects=counts.m,
@@ -265,7 +256,7 @@ def empty_bucket(
     started = time.monotonic()
     keys = frozen_listing(spark, bucket, style, partitions, listing)
     if dry_run:
-        ledger = freeze(_planned(keys, "delete", False))
+        ledger = freeze(planned(keys, "delete", False))
         return _report(spark, "empty", started, origin_objects=keys.count(), written=0, deleted=0, failed=0), ledger
     ledger = freeze(delete_objects(keys.select("key").repartition(_parts(spark, partitions), "key"), bucket))
     counts = _ledger_counts(ledger)
@@ -306,3 +297,33 @@ def fill_bucket(
     if counts["failed"]:
         raise JobFailed(f"{counts['failed']} puts failed", report, ledger)
     return report, ledger
+
+
+def resume_syncs(spark: SparkSession, plan: DataFrame, buckets: dict[str, Bucket], ledger_path: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Finish stopped syncs from a :func:`bucketry.plans.resume.resume_plan`.
+
+    Each (origin, destination, key) is copied once even when several stopped runs share it; every
+    run then gets its own ledger rows. Runs of dry-run requests get 'planned' rows and copy
+    nothing. Copies are staged and renamed, so no partial object is ever visible. With
+    ``ledger_path`` the new rows are appended to that ledger table.
+    """
+    plan = freeze(plan)
+    live = plan.where(~F.col("dry_run"))
+    pairs = [(r.origin, r.dest) for r in live.select("origin", "dest").distinct().collect()]
+    ledgers = []
+    for origin, dest in pairs:
+        _check_pair(buckets[origin], buckets[dest])
+        keys = live.where((F.col("origin") == origin) & (F.col("dest") == dest)).select("key").distinct()
+        copied = freeze(copy_objects(keys.repartition(_parts(spark, partitions), "key"), buckets[origin], buckets[dest]))
+        ledgers.append(copied.select(F.lit(origin).alias("origin"), F.lit(dest).alias("dest"), "key", "status", "bytes", "error"))
+    rows = plan.where(F.col("dry_run")).select(
+        "run_id", "key", F.lit("copy").alias("action"), F.lit("planned").alias("status"), F.col("size").alias("bytes")
+    )
+    for ledger in ledgers:
+        rows = rows.unionByName(
+            live.join(ledger, ["origin", "dest", "key"]).select("run_id", "key", F.lit("copy").alias("action"), "status", "bytes")
+        )
+    rows = freeze(rows)
+    if ledger_path:
+        rows.write.mode("append").parquet(ledger_path)
+    return rows
