@@ -75,48 +75,57 @@ def partition_plan_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_plan(listing, spark, 16)
 
 
-def balanced_shards(keys: DataFrame, target_shards: int = 200) -> DataFrame:
+def balanced_shards(keys: DataFrame, target_shards: int = 200, levels_per_pass: int = 8) -> DataFrame:
     """Split a key space into prefix shards of at most ``T = ceil(keys / target_shards)`` keys.
 
     Shards start as first characters. A shard ``p`` with more than T keys is replaced by an
     exact shard holding only the key equal to ``p`` (if any) and one shard ``p + c`` per next
     character ``c``. Returns ``prefix, exact, objects`` per final non-empty shard.
 
-    The split runs level by level. At level L only keys under still-oversized prefixes are
-    counted. Prefixes over T at one level are disjoint, so there are at most ``target_shards``
-    of them; that bound is what lets them be broadcast into the next level's filter.
+    Counts never increase with prefix length, so a prefix of length l is a final shard exactly
+    when it holds at most T keys and its parent holds more (or l = 1), and the oversized
+    ("hot") prefixes of one length are disjoint: there are at most ``target_shards`` of them.
+    Each pass counts ``levels_per_pass`` prefix lengths at once, only for keys under the hot
+    prefixes of the previous pass. Hot prefixes are collected and broadcast; their number is
+    bounded by ``target_shards`` per length, not by the data.
     """
+    spark = keys.sparkSession
     frozen = freeze(keys.select("key").distinct())
     total = frozen.count()
     threshold = max(1, math.ceil(total / target_shards))
     results: list[DataFrame] = []
-    hot: list[str] | None = None
-    level = 1
+    hot_parents: list[str] | None = None
+    first = 1
     while True:
-        if hot is None:
-            under = frozen
-        else:
-            parents = frozen.sparkSession.createDataFrame([(p,) for p in hot], "parent string")
-            under = frozen.join(F.broadcast(parents), F.substring("key", 1, level - 1) == F.col("parent"), "left_semi")
-        deeper = under.where(F.length("key") >= level)
-        counts = deeper.groupBy(F.substring("key", 1, level).alias("prefix")).agg(
-            F.count(F.lit(1)).alias("objects")
+        under = frozen
+        if hot_parents is not None:
+            parents = spark.createDataFrame([(p,) for p in hot_parents], "parent string")
+            under = frozen.join(F.broadcast(parents), F.substring("key", 1, first - 1) == F.col("parent"), "left_semi")
+        lengths = F.sequence(F.lit(first), F.least(F.length("key"), F.lit(first + levels_per_pass - 1)))
+        prefixes = under.where(F.length("key") >= first).select(
+            F.explode(F.transform(lengths, lambda n: F.substring(F.col("key"), 1, n))).alias("prefix")
         )
-        counts = freeze(counts)
-        results.append(
-            counts.where(F.col("objects") <= threshold).select("prefix", F.lit(False).alias("exact"), "objects")
+        counts = freeze(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("objects")))
+        hot = [r.prefix for r in counts.where(F.col("objects") > threshold).select("prefix").collect()]
+        hot_df = spark.createDataFrame([(p,) for p in hot], "hot string")
+        small = counts.where(F.col("objects") <= threshold)
+        # A small prefix is final when it starts the pass (its parent was hot) or its parent is hot.
+        starts = small.where(F.length("prefix") == first)
+        deeper = small.where(F.length("prefix") > first).join(
+            F.broadcast(hot_df), F.substring("prefix", 1, F.length("prefix") - 1) == F.col("hot"), "left_semi"
         )
-        next_hot = [r.prefix for r in counts.where(F.col("objects") > threshold).select("prefix").collect()]
-        if not next_hot:
-            break
-        exact_df = frozen.sparkSession.createDataFrame([(p,) for p in next_hot], "prefix string")
-        results.append(
-            frozen.join(F.broadcast(exact_df), F.col("key") == F.col("prefix"), "left_semi").select(
-                F.col("key").alias("prefix"), F.lit(True).alias("exact"), F.lit(1).cast("bigint").alias("objects")
+        results.append(starts.unionByName(deeper).select("prefix", F.lit(False).alias("exact"), "objects"))
+        if hot:
+            results.append(
+                frozen.join(F.broadcast(hot_df), F.col("key") == F.col("hot"), "left_semi").select(
+                    F.col("key").alias("prefix"), F.lit(True).alias("exact"), F.lit(1).cast("bigint").alias("objects")
+                )
             )
-        )
-        hot = next_hot
-        level += 1
+        last = first + levels_per_pass - 1
+        hot_parents = [p for p in hot if len(p) == last]
+        if not hot_parents:
+            break
+        first = last + 1
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
