@@ -89,7 +89,7 @@ def start_event_dedupe(
             earlier = earlier.where(F.col("event_date").isin(dates))
         new = firsts.join(earlier.select("event_id"), "event_id", "left_anti")
         new = new.persist()
-        _write_batch(new, events_table, batch_id, "event_date")
+        _write_batch(new.repartition("event_date"), events_table, batch_id, "event_date")
         if late_table:
             late = new.withColumn("delay_s", seconds_between("event_time", "received_at")).where(
                 F.col("delay_s") > LATE_AFTER_S
@@ -129,21 +129,26 @@ def late_events_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{base}/late", LATE_COLUMNS).select(*[c.split()[0] for c in LATE_COLUMNS.split(", ")])
 
 
-def hourly_arrivals(events_df: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
-    """Writes, deletions and written bytes per bucket and event-time hour, late notifications dropped.
+def first_delivery_stream(spark: SparkSession, events_table: str) -> DataFrame:
+    """Stream the first deliveries written by :func:`start_event_dedupe`, batch by batch."""
+    from pyspark.sql.types import _parse_datatype_string
 
-    Works on a stream or a table. On a stream, a watermark of ``late_after_s`` on event time
-    bounds the dedupe and window state, and append mode emits each window once it is final:
-    a notification later than that is not counted anyway, so the watermark never drops one
-    that should count when notifications arrive in received order.
+    schema = _parse_datatype_string(EVENT_COLUMNS)
+    return spark.readStream.schema(schema).parquet(f"{events_table}/batch=*/event_date=*/")
+
+
+def hourly_arrivals(first_deliveries_df: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Writes, deletions and written bytes per bucket and event-time hour, from first deliveries.
+
+    Input is one row per event (the earliest delivery), so redeliveries never count twice;
+    deliveries more than ``late_after_s`` after their change are dropped. On a stream of first
+    deliveries in received order, a watermark of ``late_after_s`` on event time bounds the window
+    state and append mode emits each window once it can no longer change: any later on-time
+    notification has an event time at or after the watermark, so none is lost to it.
     """
-    on_time = events_df.where(seconds_between("event_time", "received_at") <= late_after_s)
-    if events_df.isStreaming:
-        on_time = on_time.withWatermark("event_time", f"{late_after_s} seconds").dropDuplicatesWithinWatermark(
-            ["event_id"]
-        )
-    else:
-        on_time = on_time.dropDuplicates(["event_id"])
+    on_time = first_deliveries_df.where(seconds_between("event_time", "received_at") <= late_after_s)
+    if first_deliveries_df.isStreaming:
+        on_time = on_time.withWatermark("event_time", f"{late_after_s} seconds")
     created = F.col("event_type").startswith("ObjectCreated:")
     return (
         on_time.groupBy("bucket", F.window("event_time", "1 hour").alias("w"))
@@ -162,35 +167,44 @@ def hourly_arrivals(events_df: DataFrame, late_after_s: int = LATE_AFTER_S) -> D
     )
 
 
+def start_hourly_arrivals(spark: SparkSession, events_table: str, windows_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each final hourly window to a Parquet table, fed by the first-delivery table."""
+    writer = (
+        hourly_arrivals(first_delivery_stream(spark, events_table))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", windows_table)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def arrivals_per_window_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the windowed counts as a stream to a Parquet sink, then close the windows still open.
+    """Dedupe the notifications as a stream, count final hourly windows as a second stream, then
+    close the windows still open.
 
-    The input table is bounded, so once the stream has consumed it every window still held in
-    state is final; those are computed from the same table by the same function, for windows at
-    or after the final watermark only, and added to what the stream emitted.
+    The input table is bounded, so once both streams have consumed it every window still held
+    in state is final; those are computed by the same function from the same first deliveries,
+    for windows ending after the final watermark only, and added to what the stream emitted.
     """
     base = scratch_path(spark, "arrivals")
-    path = f"{data_dir}/object_events.parquet"
-    counts = hourly_arrivals(notification_stream(spark, table_stream_path(data_dir, "object_events")))
-    query = _run(
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{base}/windows")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream = notification_stream(spark, table_stream_path(data_dir, "object_events"))
+    _run(start_event_dedupe(stream, f"{base}/events", f"{base}/dedupe-checkpoint", f"{base}/late"))
+    query = _run(start_hourly_arrivals(spark, f"{base}/events", f"{base}/windows", f"{base}/windows-checkpoint"))
     watermark = None
     for progress in query.recentProgress:
         wm = (progress.get("eventTime") or {}).get("watermark")
         if wm:
             watermark = wm
-    emitted = spark.read.schema(counts.schema).parquet(f"{base}/windows")
-    tail = hourly_arrivals(spark.read.parquet(path))
+    counts_schema = hourly_arrivals(read_events_table(spark, f"{base}/events")).schema
+    emitted = spark.read.schema(counts_schema).parquet(f"{base}/windows")
+    tail = hourly_arrivals(read_events_table(spark, f"{base}/events"))
     if watermark:
         boundary = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        tail = tail.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(boundary))
-        emitted = emitted.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(boundary))
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        tail = tail.where(end > F.lit(boundary))
+        emitted = emitted.where(end <= F.lit(boundary))
     return emitted.unionByName(tail)
 
 

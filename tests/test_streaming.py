@@ -81,16 +81,15 @@ def test_live_inventory_keeps_greatest_sequencer(spark, scratch_dir):
 def test_hourly_arrivals_stream_matches_table(spark, scratch_dir):
     src = os.path.join(scratch_dir, "events")
     write_batches(src, BATCHES)
-    table = N.hourly_arrivals(spark.read.parquet(src))
+    from bucketry.operators.inventory import first_deliveries
+
+    table = N.hourly_arrivals(first_deliveries(spark.read.parquet(src)))
     got = {(r.window_start.hour, r.created, r.removed, r.bytes) for r in table.collect()}
     # The two-day-late write is not counted; e1 and e2 count once.
     assert got == {(12, 2, 1, 20), (13, 1, 0, 7), (18, 1, 0, 10)}
-    stream = N.hourly_arrivals(N.notification_stream(spark, src, 1))
-    sink, ckpt = os.path.join(scratch_dir, "w"), os.path.join(scratch_dir, "c")
-    q = stream.writeStream.format("parquet").outputMode("append").option("path", sink).option(
-        "checkpointLocation", ckpt
-    ).trigger(availableNow=True).start()
-    N._run(q)
+    events, sink = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "w")
+    N._run(N.start_event_dedupe(N.notification_stream(spark, src, 1), events, os.path.join(scratch_dir, "c1")))
+    N._run(N.start_hourly_arrivals(spark, events, sink, os.path.join(scratch_dir, "c2")))
     emitted = {(r.window_start.hour, r.created, r.removed, r.bytes) for r in spark.read.parquet(sink).collect()}
     # Windows are emitted only once final; whatever was emitted is exact.
     assert emitted <= got and (12, 2, 1, 20) in emitted
