@@ -69,12 +69,14 @@ def bucket_listing(objects_df: DataFrame, bucket: str) -> DataFrame:
 
 
 def replica_pairs(stores_df: DataFrame) -> DataFrame:
-    """``origin, dest`` for every registered bucket whose replica, named by suffix, is registered too."""
+    """``origin, dest`` for every registered bucket whose replica, named by suffix, is registered too.
+
+    Bucket names are unique in the registry, so each pair occurs once.
+    """
     suffixes = F.array(*[F.lit(s) for s in REPLICA_SUFFIXES])
     origins = stores_df.select(F.col("bucket").alias("origin"), F.explode(suffixes).alias("suffix"))
     dests = stores_df.select(F.col("bucket").alias("dest"))
     return (
         origins.join(dests, F.concat(F.col("origin"), F.col("suffix")) == F.col("dest"))
         .select("origin", "dest")
-        .distinct()
     )
