@@ -327,3 +327,25 @@ def resume_syncs(spark: SparkSession, plan: DataFrame, buckets: dict[str, Bucket
     if ledger_path:
         rows.write.mode("append").parquet(ledger_path)
     return rows
+
+
+def run_request(spark: SparkSession, request, resolve) -> tuple[DataFrame, DataFrame] | DataFrame:
+    """Run one accepted row of :func:`bucketry.operators.requests.validate_requests`.
+
+    ``resolve`` maps a registered bucket name to its :class:`Bucket`. Every check ran before
+    this call, on validated columns, so a rejected request never reaches a bucket. A sync with
+    ``delete_origin`` is a move; ``summary`` makes a list return only the count.
+    """
+    if not request["valid"]:
+        raise ValueError(f"request {request['request_id']} was rejected: {request['reason']}")
+    job, style, parts = request["job"], request["style"], request["partitions"]
+    if job == "sync":
+        run = move_bucket if request["delete_origin"] else sync_bucket
+        return run(spark, resolve(request["origin"]), resolve(request["dest"]), style, bool(request["dry_run"]), parts)
+    if job == "list":
+        return list_bucket(spark, resolve(request["bucket"]), style, bool(request["summary"]), parts)
+    if job == "empty":
+        return empty_bucket(spark, resolve(request["bucket"]), style, bool(request["dry_run"]), parts)
+    if job == "fill":
+        return fill_bucket(spark, resolve(request["bucket"]), int(request["size"]), int(request["count"]), style, None, parts)
+    raise ValueError(f"unknown job {job!r}")

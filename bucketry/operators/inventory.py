@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import freeze, scratch_path
 from ..sources import estate
 
 REPORT_KEY = ["snapshot_date", "bucket", "key"]
@@ -184,11 +184,41 @@ def merge_inventory_events(base: DataFrame, events_df: DataFrame, since: dt.date
     return kept.unionByName(upserts)
 
 
+def upsert_inventory(table: str, events_df: DataFrame, since: dt.datetime) -> DataFrame:
+    """Upsert notifications after ``since`` into the stored inventory table at ``table``.
+
+    The table is partitioned by bucket. Only buckets with changes are read, merged and
+    rewritten; the merged rows are frozen first, so the rewrite never reads the files it
+    replaces, and dynamic partition overwrite swaps each changed bucket's partition whole.
+    Applying the same notifications again leaves the table unchanged.
+    """
+    spark = events_df.sparkSession
+    later = first_deliveries(events_df.where(F.col("event_time") > F.lit(since)))
+    changes = freeze(latest_change_per_key(later))
+    changed = changes.select("bucket").distinct()
+    current = spark.read.parquet(table).join(changed, "bucket", "left_semi")
+    kept = current.select("bucket", "key", "size", "etag", "last_modified").join(
+        changes.select("bucket", "key"), ["bucket", "key"], "left_anti"
+    )
+    upserts = changes.where(F.col("present")).select("bucket", "key", "size", "etag", "last_modified")
+    merged = freeze(kept.unionByName(upserts))
+    # A bucket whose every object was removed has no rows left; give it an empty partition.
+    emptied = changed.join(merged.select("bucket").distinct(), "bucket", "left_anti").collect()
+    write_partitioned(merged, table, "bucket")
+    for row in emptied:
+        spark.createDataFrame([], merged.schema).write.mode("overwrite").parquet(
+            f"{table}/bucket={row.bucket}"
+        )
+    return spark.read.parquet(table).select("bucket", "key", "size", "etag", "last_modified")
+
+
 def merge_inventory_events_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = report(estate.inventory(spark, data_dir), PREVIOUS_REPORT)
+    """Store the 2026-11-01 report as the inventory table, then upsert later notifications into it."""
+    table = scratch_path(spark, "inventory-live")
+    base = report(estate.inventory(spark, data_dir), PREVIOUS_REPORT).select("bucket", "key", "size", "etag", "last_modified")
+    write_partitioned(base, table, "bucket")
     since = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
-    merged = merge_inventory_events(base, estate.object_events(spark, data_dir), since)
-    return write_partitioned(merged, scratch_path(spark, "inventory-live"), "bucket")
+    return upsert_inventory(table, estate.object_events(spark, data_dir), since)
 
 
 def approx_distinct_keys(inventory_df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -36,10 +36,27 @@ def test_merge_inventory_events(spark, sf001):
     )
 
 
-def test_merge_is_repeatable(spark, sf001):
-    a = inventory.merge_inventory_events_for_estate(spark, sf001).collect()
-    b = inventory.merge_inventory_events_for_estate(spark, sf001).collect()
-    assert sorted(a) == sorted(b)
+def test_upsert_is_repeatable_and_touches_only_changed_buckets(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    table = f"{scratch_dir}/inventory"
+    base = inventory.report(spark.read.parquet(f"{sf001}/inventory.parquet"), inventory.PREVIOUS_REPORT)
+    inventory.write_partitioned(base.select("bucket", "key", "size", "etag", "last_modified"), table, "bucket")
+    events = spark.read.parquet(f"{sf001}/object_events.parquet")
+    since = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    once = sorted(inventory.upsert_inventory(table, events, since).collect())
+    twice = sorted(inventory.upsert_inventory(table, events, since).collect())
+    assert once == twice
+    # Made-up notification that removes every object of one bucket.
+    keys = [r.key for r in spark.read.parquet(table).where("bucket = 'scratch-fill'").collect()]
+    gone = spark.createDataFrame(
+        [(9_000_000 + i, "scratch-fill", k, "ObjectRemoved:Delete", dt.datetime(2026, 12, 5), dt.datetime(2026, 12, 5), None, None, "F" * 20)
+         for i, k in enumerate(keys)],
+        events.schema,
+    )
+    after = inventory.upsert_inventory(table, gone, since)
+    assert after.where("bucket = 'scratch-fill'").count() == 0
+    assert after.where("bucket <> 'scratch-fill'").count() == len([r for r in twice if r.bucket != "scratch-fill"])
 
 
 def test_approx_distinct_keys_within_five_percent(spark, sf001):
