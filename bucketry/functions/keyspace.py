@@ -114,3 +114,9 @@ def out_of_scope_reason(key: Column | str, style: str = DEFAULT_STYLE) -> Column
         .when(~F.substring(key, 1, 1).rlike("^" + cls + "$"), F.lit("first"))
         .when(~F.substring(key, 2, 1).rlike("^" + cls + "$"), F.lit("second"))
     )
+
+
+def strip_whitespace(col: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (tabs and newlines too, not just spaces)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(col, r"^\s+|\s+$", "")

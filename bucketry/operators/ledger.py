@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keyspace import strip_whitespace
 from ..session import scratch_path
 from ..sources import estate
 
@@ -108,7 +109,7 @@ def request_outcomes_for_estate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def error_class(error: str = "error"):
     """The text before the first ':' (or all of it), trimmed and lower-cased; null stays null."""
-    return F.lower(F.trim(F.substring_index(F.col(error), ":", 1)))
+    return F.lower(strip_whitespace(F.substring_index(F.col(error), ":", 1)))
 
 
 def failed_transfers(log: DataFrame) -> DataFrame:
@@ -215,7 +216,8 @@ FROM job_requests q
 
 FAILED_TRANSFER_QUARANTINE_SQL = f"""
 SELECT run_id, bucket, key, action, error,
-  lower(trim(CASE WHEN strpos(error, ':') > 0 THEN substr(error, 1, strpos(error, ':') - 1) ELSE error END)) AS error_class
+  lower(regexp_replace(CASE WHEN strpos(error, ':') > 0 THEN substr(error, 1, strpos(error, ':') - 1) ELSE error END,
+        '^\\s+|\\s+$', '', 'g')) AS error_class
 FROM {_UNIQUE} WHERE status = 'failed'
 QUALIFY row_number() OVER (PARTITION BY run_id, bucket, key, action ORDER BY started_at DESC, error DESC) = 1
 """

@@ -90,3 +90,64 @@ def test_validate_request_rules(spark):
     # Every adjacent pair counts, so the second --prefix takes the word after it.
     assert got[10].style == "--bucket" and got[10].bucket == "a"
     assert got[8]["count"] == -1 and got[8]["size"] == 3
+
+
+def _brute_validate(req, providers):
+    """Independent per-row reading of the request rules."""
+    args = list(req["args"])
+    job = req["job"].strip().lower()
+    job = job if job in ("sync", "list", "empty", "fill") else None
+    opts = {}
+    for a, b in zip(args, args[1:]):
+        if a in ("--originBucket", "--destBucket", "--bucket", "--prefix", "--partitions", "--size", "--count"):
+            opts[a] = b
+    style = opts.get("--prefix", "all").lower() if "--prefix" in opts else "all"
+
+    def num(word):
+        import re
+
+        if word is None:
+            return None, False
+        if not re.fullmatch(r"[+-]?[0-9]+", word):
+            return None, True
+        v = int(word)
+        return (v, False) if -(2**63) <= v < 2**63 else (None, True)
+
+    parts, bad_p = num(opts.get("--partitions"))
+    size, bad_s = num(opts.get("--size"))
+    count, bad_c = num(opts.get("--count"))
+    origin, dest, bucket = opts.get("--originBucket"), opts.get("--destBucket"), opts.get("--bucket")
+    refs = [origin, dest] if job == "sync" else [bucket] if job else []
+    if job is None:
+        reason = "unknown_job"
+    elif (job == "sync" and (origin is None or dest is None)) or (job in ("list", "empty", "fill") and bucket is None) or (
+        job == "fill" and (opts.get("--size") is None or opts.get("--count") is None)
+    ):
+        reason = "missing_option"
+    elif bad_p or bad_s or bad_c or (parts is not None and parts < 1):
+        reason = "bad_number"
+    elif style not in ("numeric", "letters", "hex", "alphanumerics", "all", "nonnumeric"):
+        reason = "bad_style"
+    elif any(r not in providers for r in refs):
+        reason = "unknown_bucket"
+    elif any(providers[r].strip().lower() not in ("s3", "storagegrid", "azure", "file") for r in refs):
+        reason = "unsupported_provider"
+    elif job == "sync" and origin == dest:
+        reason = "same_bucket"
+    elif job == "fill" and size < 4:
+        reason = "size_below_4"
+    else:
+        reason = None
+    return (req["request_id"], job, reason is None, reason, origin, dest, bucket, style, parts, size, count,
+            "--dryrun" in args, "--delete" in args, args.count("--verbose"), "--summary" in args)
+
+
+def test_validate_requests_against_brute_force(spark):
+    import os
+
+    for folder in ("sf0.01", "sf0.1", "odd"):
+        d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        providers = {r.bucket: r.provider for r in spark.read.parquet(f"{d}/stores.parquet").collect()}
+        want = {r["request_id"]: _brute_validate(r.asDict(), providers) for r in spark.read.parquet(f"{d}/job_requests.parquet").collect()}
+        got = {r.request_id: tuple(r) for r in requests.validate_requests_for_estate(spark, d).collect()}
+        assert got == want, folder
