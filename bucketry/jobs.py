@@ -2,8 +2,8 @@
 
 Each job is planned with DataFrame operations over frozen listings and applied on the executors:
 
-1. List each bucket once and freeze the listing (a reliable checkpoint), so later steps and a
-   retried action see the same keys.
+1. List each bucket once and freeze the listing (written once to the checkpoint folder), so
+   later steps and a retried action see the same keys.
 2. Plan with joins and aggregates (anti-join for missing keys, grouped counts for fill quotas).
 3. Repartition the work by key and apply it in ``mapInArrow`` tasks, which return ledger rows.
 4. Freeze the ledger, so no side effect is repeated by a later action.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.keyspace import PREFIX_LENGTH, alphabet, filter_by_prefix, key_prefix, prefix_table
-from ..functions.payload import computed_crc, pattern_ok, stored_crc
+from ..functions.payload import computed_crc, pattern_ok, payload, stored_crc
 from ..functions.sqltext import quote
 from ..sources import estate
 
@@ -91,6 +91,17 @@ def generate_keys_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate_keys(plan, listing, seed="scratch-fill")
 
 
+def generate_payloads(keys: DataFrame, size: int) -> DataFrame:
+    """``key, content, metadata`` fill objects for the given keys: every object has the same bytes.
+
+    The payload is a literal expression that Catalyst folds once. Content is bounded by Spark's
+    binary limit (about 2 GiB); the fill job writes payloads on the executors instead.
+    """
+    return keys.select(
+        "key", payload(size).alias("content"), F.create_map().cast("map<string,string>").alias("metadata")
+    )
+
+
 def verify_fill_checksums(objects_df: DataFrame) -> DataFrame:
     """Per object: size, stored and computed CRC, whether the byte pattern holds, and overall ok."""
     c = F.col("content")

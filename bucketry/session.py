@@ -1,9 +1,9 @@
 """Spark session defaults and durable scratch space.
 
 Jobs that change a bucket must not recompute their side effects, so their listings and ledgers
-are frozen with a reliable checkpoint. The checkpoint folder is the one the cluster names in
-``spark.checkpoint.dir`` (a shared filesystem on a real cluster); it is read from the session
-and never invented here.
+are frozen: written once as Parquet into the folder the cluster names in
+``spark.checkpoint.dir`` (a shared filesystem on a real cluster). That folder is read from the
+session and never invented here.
 """
 
 from __future__ import annotations
@@ -63,11 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/bucketry-{name}-{uuid.uuid4().hex}"
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once, reliably, and return a DataFrame that reads the stored result.
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Materialize ``df`` once, durably, and return a DataFrame that reads the stored result.
 
-    Executor side effects inside ``df`` (writes, deletes) run exactly once per successful task;
-    later actions on the returned DataFrame read the checkpoint instead of re-running them.
+    The rows are written as Parquet to a fresh folder under the checkpoint folder: compressed,
+    columnar (later steps read only the columns they use) and on shared storage, so losing an
+    executor loses nothing. Executor side effects inside ``df`` (writes, deletes) run once per
+    successful task; later actions on the returned DataFrame read the stored rows instead.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

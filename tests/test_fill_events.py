@@ -60,7 +60,7 @@ def test_fill_plan(spark, sf001):
     assert n == 256
 
 
-def test_generate_keys_contract(spark, sf001):
+def test_generate_keys_rules(spark, sf001):
     keys = fill.generate_keys_for_estate(spark, sf001).collect()
     existing = {
         k for (k,) in duck(sf001).sql("SELECT DISTINCT key FROM objects WHERE bucket = 'scratch-fill'").fetchall()
@@ -131,3 +131,15 @@ def test_replication_lag(spark, sf001):
 def test_late_events_batch(spark, sf001):
     df = events.late_events(spark.read.parquet(f"{sf001}/object_events.parquet"))
     assert_matches_sql(df, events.LATE_EVENTS_SQL, sf001)
+
+
+def test_quota_is_64_bit():
+    assert fill.quota_for(2**31 + 5, 4900) == (2**31 + 5 + 4899) // 4900
+    assert fill.quota_for(2**40, 100) == (2**40 + 99) // 100
+    assert fill.quota_for(-3, 100) == 0
+
+
+def test_generate_payloads_rows(spark):
+    keys = spark.createDataFrame([("a1",), ("b2",)], "key string")
+    rows = fill.generate_payloads(keys, 300).collect()
+    assert {bytes(r.content) for r in rows} == {payload_bytes(300)} and all(r.metadata == {} for r in rows)
