@@ -120,3 +120,9 @@ def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs and newlines too, not just spaces)."""
     col = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keyspace import strip_whitespace
+from ..functions.keyspace import strip_whitespace, utc_date
 from ..session import scratch_path
 from ..sources import estate
 
@@ -136,7 +136,7 @@ def transfer_throughput(log: DataFrame) -> DataFrame:
     """Daily objects, bytes and busy seconds per bucket and action, from completed rows."""
     done = unique_rows(log).where(F.col("status") == "done")
     busy = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
-    return done.groupBy("bucket", "action", F.to_date("finished_at").alias("day")).agg(
+    return done.groupBy("bucket", "action", utc_date("finished_at").alias("day")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         F.sum(busy).alias("busy_s"),

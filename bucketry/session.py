@@ -8,6 +8,7 @@ session and never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,11 @@ def build_session(master: str | None = None, app_name: str = "bucketry", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The checkpoint folder of this session.
 
-    Raises if the cluster names none: a machine-local fallback would lose frozen ledgers with
-    their executor.
+    On a cluster this must be the shared folder named in ``spark.checkpoint.dir``; if none is
+    named the call raises, because a machine-local folder would lose frozen ledgers with their
+    executor. Only a single-machine (``local``) session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,10 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that change buckets need a shared folder "
-            "to freeze their listings and ledgers"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder to freeze their "
+                "listings and ledgers"
+            )
+        configured = tempfile.mkdtemp(prefix="bucketry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

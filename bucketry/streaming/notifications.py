@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.keyspace import utc_date
 from ..operators.events import LATE_AFTER_S, seconds_between
 from ..operators.inventory import first_deliveries, latest_change_per_key
 from ..session import scratch_path
@@ -81,7 +82,7 @@ def start_event_dedupe(
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch).withColumn("event_date", F.to_date("event_time"))
+        firsts = first_deliveries(batch).withColumn("event_date", utc_date("event_time"))
         firsts = firsts.persist()
         dates = [r.d for r in firsts.select(F.col("event_date").alias("d")).distinct().collect()]
         earlier = read_batches(spark, events_table, EVENT_COLUMNS + ", event_date date", before=batch_id)

@@ -151,3 +151,13 @@ def test_validate_requests_against_brute_force(spark):
         want = {r["request_id"]: _brute_validate(r.asDict(), providers) for r in spark.read.parquet(f"{d}/job_requests.parquet").collect()}
         got = {r.request_id: tuple(r) for r in requests.validate_requests_for_estate(spark, d).collect()}
         assert got == want, folder
+
+
+def test_throughput_days_do_not_follow_the_session_time_zone(spark, sf001):
+    before = sorted(ledger.transfer_throughput_for_estate(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(ledger.transfer_throughput_for_estate(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == shifted
