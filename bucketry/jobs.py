@@ -22,7 +22,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.keyspace import DEFAULT_STYLE, key_prefix, resolve_style
+from .functions.keyspace import DEFAULT_STYLE, filter_by_prefix, key_prefix, resolve_style
 from .functions.payload import check_size
 from .operators.compare import missing_objects
 from .operators.fill import fill_plan, generate_keys
@@ -88,8 +88,6 @@ def frozen_listing(spark: SparkSession, bucket: Bucket, style: str | None, parti
     if listing is None:
         listing = list_objects(spark, bucket, style, partitions)
     else:
-        from .functions.keyspace import filter_by_prefix
-
         listing = filter_by_prefix(listing.select("key", "size"), style)
     return freeze(listing.dropDuplicates(["key"]))
 
