@@ -54,6 +54,7 @@ def _validate(spark, rows):
 
 
 def test_validate_request_rules(spark):
+    # Made-up requests, one per rule.
     got = _validate(
         spark,
         [
