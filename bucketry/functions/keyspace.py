@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 # The eight special characters of the widest style, in shard order.
 SPECIALS = "!-_.*'()"
 
-# Alphabet of each prefix style, in shard order (the order fixes each prefix's ordinal).
+# Alphabet of each prefix style; within an alphabet, character order fixes each prefix's ordinal.
+# Styles are listed from narrowest to widest, the order of the per-style columns in reports.
 STYLE_ALPHABETS: dict[str, str] = {
     "numeric": "0123456789",
-    "letters": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "hex": "0123456789abcdef",
+    "letters": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "alphanumerics": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "all": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!-_.*'()",
     "nonnumeric": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!-_.*'()",
+    "all": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!-_.*'()",
 }
 
 STYLES: tuple[str, ...] = tuple(STYLE_ALPHABETS)
