@@ -135,11 +135,12 @@ def failed_transfer_quarantine_for_estate(spark: SparkSession, data_dir: str) ->
 def transfer_throughput(log: DataFrame) -> DataFrame:
     """Daily objects, bytes and busy seconds per bucket and action, from completed rows."""
     done = unique_rows(log).where(F.col("status") == "done")
-    busy = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    # Whole microseconds are summed exactly and divided once, so the result is the same in any order.
+    busy_us = F.unix_micros("finished_at") - F.unix_micros("started_at")
     return done.groupBy("bucket", "action", utc_date("finished_at").alias("day")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
-        F.sum(busy).alias("busy_s"),
+        (F.sum(busy_us) / F.lit(1e6)).alias("busy_s"),
     )
 
 
@@ -224,7 +225,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, bucket, key, action ORDER BY sta
 
 TRANSFER_THROUGHPUT_SQL = f"""
 SELECT bucket, action, CAST(timezone('UTC', finished_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS objects,
-  CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, sum((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS busy_s
+  CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, sum(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS busy_s
 FROM {_UNIQUE} WHERE status = 'done' GROUP BY 1, 2, 3
 """
 
