@@ -286,7 +286,7 @@ def fill_bucket(
     style = resolve_style(style)
     started = time.monotonic()
     keys = frozen_listing(spark, bucket, style, partitions, listing)
-    plan = freeze(fill_plan(keys, spark, style, count))
+    plan = fill_plan(keys, spark, style, count).persist()
     new_keys = generate_keys(plan, keys, seed or bucket.uri)
     written = freeze(write_payloads(new_keys.repartition(_parts(spark, partitions), "key"), bucket, size))
     ledger = written.select("key", key_prefix("key").alias("prefix"), "action", "status", "bytes")
