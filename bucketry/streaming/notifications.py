@@ -10,8 +10,9 @@ restart continues where the last committed micro-batch ended.
   emitting each window once the watermark says it can no longer change.
 * :func:`start_live_inventory` keeps, per key, the change with the greatest sequencer.
 
-Per-batch outputs are written to ``<table>/batch=<id>`` folders with overwrite, so a batch
-replayed after a failure replaces its own output and never duplicates it.
+Per-batch outputs are written to ``<table>/batch=<id>`` folders. A batch replayed after a
+failure skips the work if its folder was committed, and otherwise replaces its own partial
+output, so nothing is duplicated.
 """
 
 from __future__ import annotations
@@ -58,6 +59,13 @@ def read_batches(spark: SparkSession, table: str, schema: str, before: int | Non
     return rows
 
 
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether ``<table>/batch=<id>`` was written completely (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table}/batch={batch_id}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -82,6 +90,10 @@ def start_event_dedupe(
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_committed(spark, events_table, batch_id) and (
+            late_table is None or batch_committed(spark, late_table, batch_id)
+        ):
+            return
         firsts = first_deliveries(batch).withColumn("event_date", utc_date("event_time"))
         firsts = firsts.persist()
         dates = [r.d for r in firsts.select(F.col("event_date").alias("d")).distinct().collect()]
@@ -225,6 +237,8 @@ def start_live_inventory(stream: DataFrame, table: str, checkpoint: str, availab
     """Upsert the live table: each micro-batch appends the keys whose winning change moved."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_committed(batch.sparkSession, table, batch_id):
+            return
         _write_batch(batch.select(*[c.split()[0] for c in LIVE_COLUMNS.split(", ")]), table, batch_id)
 
     writer = key_state(stream).writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)

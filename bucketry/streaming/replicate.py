@@ -5,8 +5,9 @@ the streaming state store. Each micro-batch copies the in-scope keys whose decid
 write and which the replica does not hold -- neither in the listing taken when the job started
 nor among keys copied by earlier batches -- and appends its ledger rows to
 ``<ledger>/batch=<id>``. Deletions are not propagated and held keys are never overwritten.
-A batch replayed after a failure overwrites its own ledger folder, so a restart from the
-checkpoint never records a copy twice.
+A batch replayed after a failure does nothing if its ledger folder was committed, and otherwise
+redoes its copies (staged and renamed, so never partial) and replaces its own ledger folder, so a
+restart from the checkpoint never records a copy twice.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.keyspace import DEFAULT_STYLE, filter_by_prefix, resolve_style
 from ..operators.inventory import latest_change_per_key
 from ..sources.storage import LEDGER_SCHEMA, Bucket, copy_objects
-from .notifications import read_batches
+from .notifications import batch_committed, read_batches
 
 
 def start_continuous_sync(
@@ -41,6 +42,8 @@ def start_continuous_sync(
     decisions = latest_change_per_key(notifications.where(F.col("bucket") == origin_name))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_committed(spark, ledger_table, batch_id):
+            return
         wanted = filter_by_prefix(batch.where(F.col("present")).select("key"), style)
         copied_before = read_batches(spark, ledger_table, LEDGER_SCHEMA, before=batch_id).where(
             F.col("status") == "done"

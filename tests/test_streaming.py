@@ -92,3 +92,16 @@ def test_hourly_arrivals_stream_matches_table(spark, scratch_dir):
     emitted = {(r.window_start.hour, r.created, r.removed, r.bytes) for r in spark.read.parquet(sink).collect()}
     # Windows are emitted only once final; whatever was emitted is exact.
     assert emitted <= got and (12, 2, 1, 20) in emitted
+
+
+def test_committed_batches_are_not_redone(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "events")
+    write_batches(src, BATCHES)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    N._run(N.start_event_dedupe(N.notification_stream(spark, src, 1), out, ckpt))
+    before = sorted(os.listdir(os.path.join(out, "batch=0")))
+    assert N.batch_committed(spark, out, 0) and not N.batch_committed(spark, out, 99)
+    # A restart that loses the stream's own progress replays batch 0: its committed output stays as is.
+    N._run(N.start_event_dedupe(N.notification_stream(spark, src, 1), out, os.path.join(scratch_dir, "fresh")))
+    assert sorted(os.listdir(os.path.join(out, "batch=0"))) == before
+    assert sorted(r.event_id for r in N.read_events_table(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
