@@ -105,3 +105,38 @@ def test_committed_batches_are_not_redone(spark, scratch_dir):
     N._run(N.start_event_dedupe(N.notification_stream(spark, src, 1), out, os.path.join(scratch_dir, "fresh")))
     assert sorted(os.listdir(os.path.join(out, "batch=0"))) == before
     assert sorted(r.event_id for r in N.read_events_table(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_continuous_sync_across_batches_and_restart(spark, scratch_dir):
+    from bucketry.session import freeze
+    from bucketry.sources.storage import create_local_bucket, list_objects, read_objects, write_objects
+    from bucketry.streaming.replicate import read_sync_ledger, start_continuous_sync
+
+    obj = "key string, content binary, metadata map<string,string>"
+    # Made-up origin and replica buckets and their change notifications.
+    origin = create_local_bucket(os.path.join(scratch_dir, "origin"))
+    replica = create_local_bucket(os.path.join(scratch_dir, "replica"))
+    write_objects(spark.createDataFrame([("aa1", b"A", {"o": "1"}), ("ab2", b"B", None), ("ac3", b"C", None)], obj), origin).collect()
+    write_objects(spark.createDataFrame([("ab2", b"old", None)], obj), replica).collect()
+    src = os.path.join(scratch_dir, "events")
+    write_batches(
+        src,
+        [
+            [ev(1, "aa1", "put", 0, 1, 10, bucket="o"), ev(2, "ab2", "put", 1, 2, 11, bucket="o"), ev(3, "zz9", "put", 2, 3, 12, bucket="o")],
+            [ev(4, "aa1", "put", 5, 6, 20, bucket="o"), ev(5, "ac3", "put", 6, 7, 21, bucket="o"), ev(6, "aa1", "del", 7, 8, 22, bucket="o")],
+        ],
+    )
+    held = freeze(list_objects(spark, replica, style=None))
+    ledger, ckpt = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        N._run(start_continuous_sync(N.notification_stream(spark, src, 1), "o", origin, replica, held, ledger, ckpt))
+
+    run()
+    rows = sorted((r.key, r.status) for r in read_sync_ledger(spark, ledger).collect())
+    # aa1 is copied once (batch 1); its later write and deletion neither copy again nor delete it.
+    assert rows == [("aa1", "done"), ("ac3", "done"), ("zz9", "failed")]
+    run()
+    assert sorted((r.key, r.status) for r in read_sync_ledger(spark, ledger).collect()) == rows
+    back = {r.key: bytes(r.content) for r in read_objects(list_objects(spark, replica, style=None), replica).collect()}
+    assert back == {"aa1": b"A", "ab2": b"old", "ac3": b"C"}
