@@ -76,3 +76,32 @@ def test_write_inventory_snapshot_restart_replaces_partitions(spark, sf001, scra
     again = inventory.write_inventory_snapshot(objects, path)
     assert sorted(first) == sorted(again.collect())
     assert_matches_sql(again, inventory.WRITE_INVENTORY_SNAPSHOT_SQL, sf001)
+
+
+def test_inventory_vs_objects_finds_each_issue(spark):
+    import datetime as dt
+
+    day = dt.date(2026, 12, 1)
+    t = dt.datetime(2026, 11, 30)
+    # Made-up report rows: a redelivered row with a null size, a wrong size, and a deleted object.
+    inv = spark.createDataFrame(
+        [
+            (day, "b", "same", 3, t, "e1", "STANDARD"),
+            (day, "b", "same", None, t, None, None),
+            (day, "b", "resized", 5, t, "e2", "STANDARD"),
+            (day, "b", "unknown", None, t, None, None),
+            (day, "b", "gone", 7, t, "e3", "STANDARD"),
+            (dt.date(2026, 11, 1), "b", "old-only", 1, t, "e4", "STANDARD"),
+        ],
+        "snapshot_date date, bucket string, key string, size bigint, last_modified timestamp, etag string, storage_class string",
+    )
+    objs = spark.createDataFrame(
+        [("b", "same", b"abc"), ("b", "resized", b"abcdef"), ("b", "unknown", b"xy"), ("b", "new", b"z")],
+        "bucket string, key string, content binary",
+    )
+    got = {(r.key, r.issue, r.inventory_size, r.store_size) for r in inventory.inventory_vs_objects(inv, objs, day).collect()}
+    assert got == {
+        ("resized", "size_differs", 5, 6),
+        ("gone", "not_in_store", 7, None),
+        ("new", "not_in_inventory", None, 1),
+    }
