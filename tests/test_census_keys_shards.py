@@ -124,3 +124,25 @@ def test_balanced_shards_odd_keys(spark):
     df = spark.createDataFrame([(k,) for k in ks], "key string")
     got = {(r.prefix, r.exact): r.objects for r in shards.balanced_shards(df, target_shards=20).collect()}
     assert got == _brute_force_shards(set(ks), 20)
+
+
+def test_collisions_on_made_up_keys(spark):
+    # Made-up keys: case variants (ASCII and accented), and one text in composed and decomposed form.
+    rows = [("b", "README.md"), ("b", "readme.md"), ("b", "ReadMe.md"), ("b", "Éa"), ("b", "éa"),
+            ("b", "café"), ("b", "café"), ("b", "solo"), ("c", "readme.md")]
+    df = spark.createDataFrame(rows, "bucket string, key string").withColumn("content", F.lit(b"").cast("binary"))
+    cases = {(r.bucket, r.key): (r.folded, r.keys) for r in keys.case_collisions(df).collect()}
+    assert cases == {
+        ("b", "README.md"): ("readme.md", 3), ("b", "readme.md"): ("readme.md", 3), ("b", "ReadMe.md"): ("readme.md", 3),
+        ("b", "Éa"): ("éa", 2), ("b", "éa"): ("éa", 2),
+    }
+    nfc = {(r.bucket, r.key): (r.nfc_key, r.keys) for r in keys.normalization_collisions(df).collect()}
+    assert nfc == {("b", "café"): ("café", 2), ("b", "café"): ("café", 2)}
+
+
+def test_collisions_at_larger_scale(spark):
+    import os
+
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_matches_sql(keys.case_collisions_for_estate(spark, sf01), keys.CASE_COLLISIONS_SQL, sf01)
+    assert_matches_sql(keys.normalization_collisions_for_estate(spark, sf01), keys.NORMALIZATION_COLLISIONS_SQL, sf01)
