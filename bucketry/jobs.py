@@ -86,10 +86,8 @@ def _check_pair(origin: Bucket, dest: Bucket) -> None:
 def frozen_listing(spark: SparkSession, bucket: Bucket, style: str | None, partitions: int | None, listing: DataFrame | None) -> DataFrame:
     """A bucket's in-scope keys, taken once. A given listing (e.g. from an inventory) is used instead of a scan."""
     if listing is None:
-        listing = list_objects(spark, bucket, style, partitions)
-    else:
-        listing = filter_by_prefix(listing.select("key", "size"), style)
-    return freeze(listing.dropDuplicates(["key"]))
+        return list_objects(spark, bucket, style, partitions, frozen=True)
+    return freeze(filter_by_prefix(listing.select("key", "size"), style).dropDuplicates(["key"]))
 
 
 def plan_sync(
@@ -289,6 +287,7 @@ def fill_bucket(
     plan = fill_plan(keys, spark, style, count).persist()
     new_keys = generate_keys(plan, keys, seed or bucket.uri)
     written = freeze(write_payloads(new_keys.repartition(_parts(spark, partitions), "key"), bucket, size))
+    plan.unpersist()
     ledger = written.select("key", key_prefix("key").alias("prefix"), "action", "status", "bytes")
     counts = _ledger_counts(written)
     report = _report(spark, "fill", started, origin_objects=keys.count(), deleted=0, **{k: counts[k] for k in ("written", "failed")})
