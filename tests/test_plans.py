@@ -51,3 +51,20 @@ def test_prefix_counts_join_on_equality(spark, sf001):
 
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(census.top_largest_objects_for_estate(spark, sf001))
+
+
+def test_key_only_queries_do_not_read_content(spark, sf001):
+    from bucketry.operators import fill, keys, shards
+    from bucketry.plans import dry_run
+
+    for df in (
+        scope.count_by_prefix_for_estate(spark, sf001),
+        scope.count_objects_for_estate(spark, sf001),
+        compare.missing_objects_for_estate(spark, sf001),
+        fill.fill_plan_for_estate(spark, sf001),
+        shards.hot_prefixes_for_estate(spark, sf001),
+        keys.filesystem_key_check_for_estate(spark, sf001),
+        dry_run.plan_empty_for_estate(spark, sf001),
+    ):
+        for schema in _plan(df).split("ReadSchema: ")[1:]:
+            assert "content" not in schema.split("\n")[0].split(", ")[0], schema[:120]
