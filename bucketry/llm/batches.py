@@ -45,6 +45,7 @@ _SQL_TYPES = {
     pa.string(): "string",
     pa.binary(): "binary",
     pa.list_(pa.int64()): "array<bigint>",
+    pa.list_(pa.string()): "array<string>",
 }
 
 
