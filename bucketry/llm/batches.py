@@ -46,6 +46,8 @@ _SQL_TYPES = {
     pa.binary(): "binary",
     pa.list_(pa.int64()): "array<bigint>",
     pa.list_(pa.string()): "array<string>",
+    pa.list_(pa.float64()): "array<double>",
+    pa.list_(pa.list_(pa.float64())): "array<array<double>>",
 }
 
 
