@@ -44,6 +44,7 @@ _SQL_TYPES = {
     pa.float64(): "double",
     pa.string(): "string",
     pa.binary(): "binary",
+    pa.list_(pa.int32()): "array<int>",
     pa.list_(pa.int64()): "array<bigint>",
     pa.list_(pa.string()): "array<string>",
     pa.list_(pa.float64()): "array<double>",

@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 2, 3
 
 _BANDED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
-_SETS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("owner", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+_SETS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("owner", pa.int64()), ("shingles", pa.list_(pa.int32()))])
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -68,13 +68,21 @@ def _banded(batches):
 
 
 def _shingle_sets(batches):
-    """The full shingle set of every paragraph that shares a band."""
+    """The shingles of every paragraph that shares a band, as 32-bit hashes in order of size."""
     within = PARAGRAPH - SHINGLE + 1
     for batch in batches:
-        for doc_id, text, hits in zip(batch.column("doc_id").to_pylist(), texts(batch), batch.column("hits").to_pylist(), strict=True):
-            shingles = windows(word_hashes(text), SHINGLE).view(np.int64)
-            for hit in hits:
-                yield hit["key"], doc_id, hit["start"], hit["owner"], np.unique(shingles[hit["start"] : hit["start"] + within]).tolist()
+        hits = batch.column("hits")
+        of_doc = np.diff(hits.offsets.to_numpy())
+        key, start, owner = (hits.flatten().field(name) for name in ("key", "start", "owner"))
+        places = np.split(start.to_numpy(), np.cumsum(of_doc)[:-1])
+        found = [
+            np.sort(windows(word_hashes(text), SHINGLE)[at[:, None] + np.arange(within)].astype(np.uint32), axis=1)
+            for text, at in zip(texts(batch), places, strict=True)
+        ]
+        shingles = pa.array(np.concatenate(found).ravel().view(np.int32))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1, dtype=np.int32) * within), shingles)
+        ids = pa.array(np.repeat(batch.column("doc_id").to_numpy(), of_doc))
+        yield pa.RecordBatch.from_arrays([key, ids, start, owner, lists], schema=_SETS)
 
 
 def _alike_paragraphs(docs: DataFrame) -> DataFrame:
@@ -85,19 +93,15 @@ def _alike_paragraphs(docs: DataFrame) -> DataFrame:
         "shared",
     )
     hits = banded.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "owner")).alias("hits"))
-    sets = freeze(
-        docs.join(hits, "doc_id").mapInArrow(lambda b: to_batches(_shingle_sets(b), _SETS, 20_000), ddl(_SETS)), "shingles"
-    )
+    sets = freeze(docs.join(hits, "doc_id").mapInArrow(_shingle_sets, ddl(_SETS)), "shingles")
     owners = freeze(
         sets.where("doc_id = owner").groupBy("key").agg(F.min(F.struct("start", "shingles")).alias("first")).select(
             "key", F.col("first.start").alias("owner_start"), F.col("first.shingles").alias("of_owner")
         ),
         "owners",
     )
-    common = F.size(F.array_intersect("shingles", "of_owner"))
-    alike = (F.col("shingles") == F.col("of_owner")) | (
-        common >= SIMILARITY * (F.size("shingles") + F.size("of_owner") - common)
-    )
+    common, either = F.array_intersect("shingles", "of_owner"), F.array_union("shingles", "of_owner")
+    alike = (F.col("shingles") == F.col("of_owner")) | (F.size(common) >= SIMILARITY * F.size(either))
     return sets.where("doc_id <> owner").join(owners, "key").where(alike).select("doc_id", "start", "owner", "owner_start").distinct()
 
 
