@@ -124,7 +124,7 @@ def round_to_copies(sized: DataFrame, rates: DataFrame) -> DataFrame:
         placed.where("bin > full_bin and bin <= last_bin and size > 0")
         .groupBy("of")
         .agg(
-            F.array_sort(F.collect_list(F.struct("order", "doc_id", "size"))).alias("next"),
+            F.slice(F.array_sort(F.collect_list(F.struct("order", "doc_id", "size"))), 1, 2 * _FILLERS).alias("next"),
             F.first(F.col("extra") - F.col("full_words")).cast("bigint").alias("gap"),
         )
         .select(
