@@ -188,7 +188,7 @@ def add_documents(docs: DataFrame, index: LineIndex | None = None) -> tuple[Line
     references = index.references.unionByName(new) if index else new
     return (
         LineIndex(references, after.where("filter is not null").select("shard", "filter"), shards),
-        after.where("key is not null").select("key").distinct(),
+        freeze(after.where("key is not null").select("key").distinct(), "candidates"),
     )
 
 
@@ -206,9 +206,10 @@ def repeated_lines(index: LineIndex, candidates: DataFrame) -> DataFrame:
 
     The exact count decides: only keys with references from at least two documents are returned.
     """
-    held = freeze(index.references.join(candidates, "key", "left_semi"), "candidates")
+    held = freeze(index.references.join(candidates, "key", "left_semi"), "held")
     counts = held.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    return held.join(counts, "key").where("doc_id > owner").select("doc_id", "key")
+    # Stored, so that the join reads two plain shuffles and Spark can split the lines that everybody has.
+    return held.join(freeze(counts, "counts"), "key").where("doc_id > owner").select("doc_id", "key")
 
 
 def _without_lines(batches):
