@@ -118,7 +118,7 @@ def _sync(spark, origin, dest, style, partitions, origin_listing, dest_listing):
     o = frozen_listing(spark, origin, style, partitions, origin_listing)
     d = frozen_listing(spark, dest, style, partitions, dest_listing)
     missing = missing_objects(o, d).select("key")
-    copies = freeze(copy_objects(missing.repartition(_parts(spark, partitions), "key"), origin, dest))
+    copies = freeze(copy_objects(missing, origin, dest, _parts(spark, partitions)))
     return o, d, copies
 
 
@@ -211,7 +211,7 @@ def move_bucket(
         raise JobFailed(f"{copied['failed']} copies failed; nothing was deleted", report, copies)
     confirmed = frozen_listing(spark, dest, style, partitions, None)
     to_delete = o.join(confirmed.select("key"), "key", "left_semi").select("key")
-    deletes = freeze(delete_objects(to_delete.repartition(_parts(spark, partitions), "key"), origin))
+    deletes = freeze(delete_objects(to_delete, origin, _parts(spark, partitions)))
     ledger = copies.unionByName(deletes)
     counts = _ledger_counts(ledger)
     report = _report(
@@ -254,7 +254,7 @@ def empty_bucket(
     if dry_run:
         ledger = freeze(planned(keys, "delete", False))
         return _report(spark, "empty", started, origin_objects=keys.count(), written=0, deleted=0, failed=0), ledger
-    ledger = freeze(delete_objects(keys.select("key").repartition(_parts(spark, partitions), "key"), bucket))
+    ledger = freeze(delete_objects(keys, bucket, _parts(spark, partitions)))
     counts = _ledger_counts(ledger)
     report = _report(spark, "empty", started, origin_objects=keys.count(), **counts)
     if counts["failed"]:
@@ -311,7 +311,7 @@ def resume_syncs(spark: SparkSession, plan: DataFrame, buckets: dict[str, Bucket
     for origin, dest in pairs:
         _check_pair(buckets[origin], buckets[dest])
         keys = live.where((F.col("origin") == origin) & (F.col("dest") == dest)).select("key").distinct()
-        copied = freeze(copy_objects(keys.repartition(_parts(spark, partitions), "key"), buckets[origin], buckets[dest]))
+        copied = freeze(copy_objects(keys, buckets[origin], buckets[dest], _parts(spark, partitions)))
         ledgers.append(copied.select(F.lit(origin).alias("origin"), F.lit(dest).alias("dest"), "key", "status", "bytes", "error"))
     rows = plan.where(F.col("dry_run")).select(
         "run_id", "key", F.lit("copy").alias("action"), F.lit("planned").alias("status"), F.col("size").alias("bytes")

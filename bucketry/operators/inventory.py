@@ -38,16 +38,12 @@ def report(inventory_df: DataFrame, snapshot_date: dt.date) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Write ``df`` partitioned by one column, replacing only the partitions it contains.
 
-    Dynamic partition overwrite stages each partition and swaps it in at commit, so a rerun
-    after a stop replaces whole partitions and never leaves duplicates. Returns the stored table.
+    Dynamic partition overwrite stages each partition and puts it in place at commit. A stop in the
+    middle of a commit can leave a partition missing until the rerun, never doubled. Returns the
+    stored table.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -145,8 +141,9 @@ def inventory_vs_objects_for_estate(spark: SparkSession, data_dir: str) -> DataF
 
 
 def sequencer_order(col: str = "sequencer") -> Column:
-    """Sortable form of a notification sequencer: hex, compared numerically by left-padding."""
-    return F.lpad(F.upper(F.col(col)), 64, "0")
+    """Sortable form of a notification sequencer: hex of any length, compared as a number."""
+    digits = F.regexp_replace(F.upper(F.col(col)), "^0+", "")
+    return F.struct(F.length(digits), digits)
 
 
 def first_deliveries(events_df: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def filesystem_key_check(objects_df: DataFrame) -> DataFrame:
     reason = (
         F.when(k.startswith("/"), F.lit("absolute"))
         .when(k.contains("//") | (k.endswith("/") & (F.length(k) > 1)), F.lit("empty_segment"))
-        .when(k.rlike(r"(^|/)\.\.?(/|$)"), F.lit("dot_segment"))
+        .when(k.rlike(r"(^|/)\.\.?(/|\z)"), F.lit("dot_segment"))
         .when(F.col("is_dir").isNotNull(), F.lit("file_dir_clash"))
     )
     return flagged.select("bucket", "key", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.keyspace import utc_date
 from ..operators.events import LATE_AFTER_S, seconds_between
 from ..operators.inventory import first_deliveries, latest_change_per_key
 from ..session import scratch_path
@@ -66,11 +65,8 @@ def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{table}/batch={batch_id}")
+def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
 EVENT_COLUMNS = "event_id bigint, bucket string, key string, event_type string, event_time timestamp, received_at timestamp, size bigint, etag string, sequencer string"
@@ -82,9 +78,8 @@ def start_event_dedupe(
 ) -> StreamingQuery:
     """Keep one row per event_id: the delivery received first (ties: least sequencer).
 
-    Each micro-batch picks its earliest delivery per event and drops events already emitted by
-    earlier batches. The emitted table is partitioned by event date, and only the dates present
-    in the batch are read back, so the check does not grow with the table's history. With
+    Each micro-batch picks its earliest delivery per event and drops events that an earlier batch
+    emitted, whatever dates they carry; only the ids of the emitted table are read back. With
     ``late_table``, first deliveries that arrived more than two hours late are also written there.
     """
     spark = stream.sparkSession
@@ -94,22 +89,16 @@ def start_event_dedupe(
             late_table is None or batch_committed(spark, late_table, batch_id)
         ):
             return
-        firsts = first_deliveries(batch).withColumn("event_date", utc_date("event_time"))
-        firsts = firsts.persist()
-        dates = [r.d for r in firsts.select(F.col("event_date").alias("d")).distinct().collect()]
-        earlier = read_batches(spark, events_table, EVENT_COLUMNS + ", event_date date", before=batch_id)
-        if dates:
-            earlier = earlier.where(F.col("event_date").isin(dates))
-        new = firsts.join(earlier.select("event_id"), "event_id", "left_anti")
+        earlier = read_batches(spark, events_table, EVENT_COLUMNS, before=batch_id)
+        new = first_deliveries(batch).join(earlier.select("event_id"), "event_id", "left_anti")
         new = new.persist()
-        _write_batch(new.repartition("event_date"), events_table, batch_id, "event_date")
+        _write_batch(new.repartition("event_id"), events_table, batch_id)
         if late_table:
             late = new.withColumn("delay_s", seconds_between("event_time", "received_at")).where(
                 F.col("delay_s") > LATE_AFTER_S
             )
             _write_batch(late.select("event_id", "bucket", "key", "event_time", "received_at", "delay_s"), late_table, batch_id)
         new.unpersist()
-        firsts.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -118,7 +107,7 @@ def start_event_dedupe(
 
 def read_events_table(spark: SparkSession, events_table: str) -> DataFrame:
     cols = [c.split()[0] for c in EVENT_COLUMNS.split(", ")]
-    return read_batches(spark, events_table, EVENT_COLUMNS + ", event_date date").select(*cols)
+    return read_batches(spark, events_table, EVENT_COLUMNS).select(*cols)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -147,7 +136,7 @@ def first_delivery_stream(spark: SparkSession, events_table: str) -> DataFrame:
     from pyspark.sql.types import _parse_datatype_string
 
     schema = _parse_datatype_string(EVENT_COLUMNS)
-    return spark.readStream.schema(schema).parquet(f"{events_table}/batch=*/event_date=*/")
+    return spark.readStream.schema(schema).parquet(f"{events_table}/batch=*/")
 
 
 def hourly_arrivals(first_deliveries_df: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:

@@ -31,7 +31,7 @@ def start_continuous_sync(
     ledger_table: str,
     checkpoint: str,
     style: str | None = DEFAULT_STYLE,
-    partitions: int = 8,
+    partitions: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the replication stream. ``replica_listing`` (``key``) should be frozen by the caller."""
@@ -44,6 +44,8 @@ def start_continuous_sync(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, ledger_table, batch_id):
             return
+        # What decides each key now, so that the result can leave out keys removed since their copy.
+        batch.select("key", "present").write.mode("overwrite").parquet(f"{ledger_table}-decisions/batch={batch_id}")
         wanted = filter_by_prefix(batch.where(F.col("present")).select("key"), style)
         copied_before = read_batches(spark, ledger_table, LEDGER_SCHEMA, before=batch_id).where(
             F.col("status") == "done"
@@ -51,7 +53,7 @@ def start_continuous_sync(
         todo = wanted.join(replica_listing.select("key"), "key", "left_anti").join(
             copied_before.select("key"), "key", "left_anti"
         )
-        ledger = copy_objects(todo.repartition(partitions, "key"), origin, dest)
+        ledger = copy_objects(todo, origin, dest, partitions)
         ledger.write.mode("overwrite").parquet(f"{ledger_table}/batch={batch_id}")
 
     writer = decisions.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -60,5 +62,13 @@ def start_continuous_sync(
 
 
 def read_sync_ledger(spark, ledger_table: str) -> DataFrame:
+    """The latest attempt of each key, without keys whose deciding change is by now a removal.
+
+    The stored ledger itself keeps every attempt.
+    """
     cols = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
-    return read_batches(spark, ledger_table, LEDGER_SCHEMA).select(*cols)
+    attempts = read_batches(spark, ledger_table, LEDGER_SCHEMA)
+    latest = attempts.groupBy("key").agg(F.max_by(F.struct(*cols), "batch").alias("attempt"))
+    decisions = read_batches(spark, f"{ledger_table}-decisions", "key string, present boolean")
+    removed = decisions.groupBy("key").agg(F.max_by("present", "batch").alias("present")).where("not present")
+    return latest.join(removed, "key", "left_anti").select("attempt.*")

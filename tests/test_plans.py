@@ -68,3 +68,16 @@ def test_key_only_queries_do_not_read_content(spark, sf001):
     ):
         for schema in _plan(df).split("ReadSchema: ")[1:]:
             assert "content" not in schema.split("\n")[0].split(", ")[0], schema[:120]
+
+
+def test_resuming_syncs_never_moves_content(spark, sf001):
+    from bucketry.plans.resume import resume_plan_for_estate
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = resume_plan_for_estate(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = plan[: plan.rindex("octet_length")]
+    assert "content#" not in joined.split("octet_length")[0]

@@ -67,6 +67,15 @@ def test_event_dedupe_across_batches_and_restart(spark, scratch_dir):
     assert sorted(r.event_id for r in N.read_events_table(spark, out).collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_event_with_two_dates_is_emitted_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "events")
+    day = 24 * 60
+    write_batches(src, [[ev(1, "a", "put", 0, 1, 10)], [ev(1, "a", "put", 2 * day, 2 * day + 1, 10), ev(2, "b", "put", day, 2 * day, 11)]])
+    out = os.path.join(scratch_dir, "out")
+    N._run(N.start_event_dedupe(N.notification_stream(spark, src, 1), out, os.path.join(scratch_dir, "ckpt")))
+    assert sorted(r.event_id for r in N.read_events_table(spark, out).collect()) == [1, 2]
+
+
 def test_live_inventory_keeps_greatest_sequencer(spark, scratch_dir):
     src = os.path.join(scratch_dir, "events")
     write_batches(src, BATCHES)
@@ -134,8 +143,10 @@ def test_continuous_sync_across_batches_and_restart(spark, scratch_dir):
 
     run()
     rows = sorted((r.key, r.status) for r in read_sync_ledger(spark, ledger).collect())
-    # aa1 is copied once (batch 1); its later write and deletion neither copy again nor delete it.
-    assert rows == [("aa1", "done"), ("ac3", "done"), ("zz9", "failed")]
+    # aa1 is copied once (batch 1) and stays in the stored ledger, but its deciding change is a removal.
+    assert rows == [("ac3", "done"), ("zz9", "failed")]
+    attempts = N.read_batches(spark, ledger, "key string, status string").select("key", "status").collect()
+    assert sorted(tuple(r) for r in attempts).count(("aa1", "done")) == 1
     run()
     assert sorted((r.key, r.status) for r in read_sync_ledger(spark, ledger).collect()) == rows
     back = {r.key: bytes(r.content) for r in read_objects(list_objects(spark, replica, style=None), replica).collect()}
