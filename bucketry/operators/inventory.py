@@ -35,6 +35,16 @@ def report(inventory_df: DataFrame, snapshot_date: dt.date) -> DataFrame:
     return dedupe_inventory(inventory_df.where(F.col("snapshot_date") == F.lit(snapshot_date)))
 
 
+def newest_report(reports: DataFrame, bucket: str) -> DataFrame:
+    """``key, size`` of the latest report of one bucket, repeated rows once; a listing for jobs.
+
+    ``reports`` has ``taken_at, bucket, key, size``, with one ``taken_at`` per report.
+    """
+    own = reports.where(F.col("bucket") == F.lit(bucket))
+    latest = own.agg(F.max("taken_at").alias("taken_at"))
+    return own.join(F.broadcast(latest), "taken_at").groupBy("key").agg(F.max("size").alias("size"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Write ``df`` partitioned by one column, replacing only the partitions it contains.
 
