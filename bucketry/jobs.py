@@ -153,6 +153,20 @@ def sync_bucket(
     return report, copies
 
 
+def repair_bucket(
+    spark: SparkSession, origin: Bucket, dest: Bucket, differences: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """Make ``dest`` hold the objects of ``differences`` (``key, reason``) exactly as ``origin`` does.
+
+    Unlike a sync this replaces objects, each whole or not at all; keys that are not listed stay as
+    they are. Returns the ledger with the reason of each copy; a failed copy does not stop others.
+    """
+    _check_pair(origin, dest)
+    differences = freeze(differences.select("key", "reason").dropDuplicates(["key"]))
+    ledger = freeze(copy_objects(differences, origin, dest, _parts(spark, partitions)))
+    return ledger.join(differences, "key").select("key", "reason", "action", "status", "bytes", "error")
+
+
 def plan_move(
     spark: SparkSession,
     origin: Bucket,

@@ -163,7 +163,10 @@ def first_deliveries(events_df: DataFrame) -> DataFrame:
 
 
 def latest_change_per_key(events_df: DataFrame) -> DataFrame:
-    """Per (bucket, key), the change with the greatest sequencer: ``bucket, key, present, size, etag, last_modified``."""
+    """Per (bucket, key), the change with the greatest sequencer: ``bucket, key, present, size, etag, last_modified``.
+
+    Of several deliveries of that change the one received first counts.
+    """
     win = F.max_by(
         F.struct(
             F.col("event_type").startswith("ObjectCreated:").alias("present"),
@@ -171,7 +174,7 @@ def latest_change_per_key(events_df: DataFrame) -> DataFrame:
             "etag",
             F.col("event_time").alias("last_modified"),
         ),
-        sequencer_order(),
+        F.struct(sequencer_order(), -F.unix_micros("received_at")),
     )
     return events_df.groupBy("bucket", "key").agg(win.alias("w")).select("bucket", "key", "w.*")
 

@@ -79,5 +79,5 @@ def test_resuming_syncs_never_moves_content(spark, sf001):
         plan = resume_plan_for_estate(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    joined = plan[: plan.rindex("octet_length")]
-    assert "content#" not in joined.split("octet_length")[0]
+    reading = [line for line in plan.splitlines() if "content#" in line]
+    assert reading and all("octet_length(content#" in line or "Relation" in line for line in reading), plan
