@@ -62,6 +62,20 @@ def compare_block(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return alike
 
 
+def spanning_roots(alike: np.ndarray) -> list[int]:
+    """For each row of a symmetric link matrix, one row that stands for all rows it is connected with."""
+    root = list(range(len(alike)))
+
+    def find(k):
+        while root[k] != k:
+            root[k] = k = root[root[k]]
+        return k
+
+    for k, other in zip(*map(np.ndarray.tolist, np.nonzero(np.tril(alike))), strict=True):
+        root[find(other)] = find(k)
+    return [find(k) for k in range(len(root))]
+
+
 def _verify(words: int, similarity: float):
     """Link counts and a spanning forest for each pair of blocks."""
 
@@ -71,19 +85,9 @@ def _verify(words: int, similarity: float):
         alike = compare_block(sets, similarity)
         if block[1] != block[2]:  # pairs within one part are compared in a block of their own
             alike &= np.array(parts)[:, None] != np.array(parts)[None, :]
-        links = alike @ np.array(copies)
-        root = list(range(len(nodes)))
-
-        def find(k):
-            while root[k] != k:
-                root[k] = k = root[root[k]]
-            return k
-
-        for k in np.flatnonzero(links):
-            for other in np.flatnonzero(alike[k, :k]):
-                root[find(int(other))] = find(int(k))
+        links, root = alike @ np.array(copies), spanning_roots(alike)
         for k in np.flatnonzero(links):
-            yield nodes[k], int(links[k]), nodes[find(int(k))]
+            yield nodes[k], int(links[k]), nodes[root[k]]
 
     def rows(batches):
         block, held = None, ([], [], [], [])

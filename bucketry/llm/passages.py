@@ -1,10 +1,13 @@
 """Passages that repeat across documents, wherever they stand in the text.
 
-Copied passages rarely respect line ends, so paragraphs are cut by content: one of ``PARAGRAPH``
-words starts wherever the hash of a word pair is the smallest within ``REACH`` words on either
-side. Two copies of a passage therefore contain the same paragraphs whatever surrounds them; of 50
-copied words nearly always at least one whole paragraph. MinHash bands over five-word shingles
-bring alike paragraphs together, the full shingle sets decide, neighbouring matches grow into
+Copied passages rarely respect line ends, so paragraphs are cut by content: among every ``REACH``
+neighbouring word pairs the one with the smallest hash starts a paragraph of ``PARAGRAPH`` words.
+Two copies of a passage therefore contain the same paragraphs whatever surrounds them, and of
+``PARAGRAPH + REACH - 1`` copied words always at least one.
+
+Equal paragraphs are one node from the start. Different ones meet in MinHash bands over five-word
+shingles, and all that share a band are compared on their full shingle sets, in blocks of bounded
+size. Alike paragraphs form a family; neighbouring paragraphs of shared families grow into
 passages, and connected passages form a class of which the smallest ``doc_id`` keeps its copy.
 """
 
@@ -16,93 +19,170 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bucketry.llm.batches import ddl, texts, to_batches
+from bucketry.llm.batches import ddl, shuffle_partitions, texts, to_batches
 from bucketry.llm.components import connected_components
+from bucketry.llm.near_dedup import BLOCK_DOCS, compare_block, spanning_roots
 from bucketry.llm.shingles import WORD_BYTE, MinHasher, mix, windows, word_hashes
 from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
 PARAGRAPH = 20
-REACH = 5
+REACH = 21
 SHINGLE = 5
 SIMILARITY = 0.8
-# A paragraph at the threshold meets its like in 76 % of cases, a copy always; a passage has several.
-BANDS, ROWS = 2, 3
+# Two paragraphs at the threshold share a band in 95 % of cases; closer ones more surely.
+BANDS, ROWS = 3, 2
+_WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
 
-_BANDED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
-_SETS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("owner", pa.int64()), ("shingles", pa.list_(pa.int32()))])
+_PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
+_SETS = pa.schema([("content", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+_ALIKE = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
     """Where paragraphs start, as word positions; none in a text of fewer than ``PARAGRAPH`` words."""
     if len(words) < PARAGRAPH:
         return np.empty(0, np.int64)
-    pairs = np.pad(windows(words, 2), REACH, constant_values=np.iinfo(np.uint64).max)
-    around = sliding_window_view(pairs, 2 * REACH + 1)
-    least = around.argmin(axis=1) == REACH  # the first of equal ones
-    return np.flatnonzero(least[: len(words) - PARAGRAPH + 1])
+    pairs = windows(words, 2)[: len(words) - PARAGRAPH + 1]
+    least = sliding_window_view(pairs, min(REACH, len(pairs))).argmin(axis=1)  # the first of equal ones
+    return np.unique(least + np.arange(len(least)))
 
 
-def _banded(batches):
+def _cut(batches):
+    """Every paragraph with a hash of its words; the bands only where the task has not just returned them."""
     hasher = MinHasher(BANDS, ROWS)
-    within = PARAGRAPH - SHINGLE + 1
+    recent = np.zeros(1 << 20, np.int64)
     for batch in batches:
-        keys, ids, places = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
             words = word_hashes(text)
             starts = paragraph_starts(words)
             if not len(starts):
                 continue
-            shingles = windows(words, SHINGLE)[starts[:, None] + np.arange(within)]
-            least = np.stack([(shingles * m + a).min(axis=1) for m, a in zip(hasher.multiply, hasher.add, strict=True)])
-            for band in range(BANDS):
-                total = np.full(len(starts), band, np.uint64)
-                for row in least[band * ROWS : (band + 1) * ROWS]:
-                    total = mix(total + row)
-                keys.append(total.view(np.int64))
-                ids.append(np.full(len(starts), doc_id))
-                places.append(starts)
-        if keys:
-            columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in (keys, ids, places)]
-            yield pa.RecordBatch.from_arrays(columns, schema=_BANDED)
+            content = windows(words, PARAGRAPH)[starts].view(np.int64)
+            slot = content & (len(recent) - 1)
+            new = np.flatnonzero(recent[slot] != content)
+            recent[slot] = content
+            yield doc_id, starts, content, new, _bands(hasher, windows(words, SHINGLE), starts[new])
+
+
+def _bands(hasher: MinHasher, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One row of band hashes per paragraph."""
+    of_paragraph = shingles[starts[:, None] + _WITHIN]
+    bands = np.empty((len(starts), BANDS), np.uint64)
+    for band in range(BANDS):
+        total = np.full(len(starts), band, np.uint64)
+        for row in range(band * ROWS, (band + 1) * ROWS):
+            total = mix(total + (of_paragraph * hasher.multiply[row] + hasher.add[row]).min(axis=1))
+        bands[:, band] = total
+    return bands.view(np.int64)
+
+
+def _paragraphs(batches, rows: int = 20_000):
+    held, size = [], 0
+    for found in _cut(batches):
+        held.append(found)
+        size += len(found[1])
+        if size >= rows:
+            yield _as_batch(held)
+            held, size = [], 0
+    if held:
+        yield _as_batch(held)
+
+
+def _as_batch(held: list[tuple]) -> pa.RecordBatch:
+    ids, starts, content, new, bands = zip(*held, strict=True)
+    counts = [np.zeros(len(s), np.int32) for s in starts]
+    for count, at in zip(counts, new, strict=True):
+        count[at] = BANDS
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands).ravel()))
+    doc_ids = np.repeat(np.array(ids, np.int64), [len(s) for s in starts])
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(np.concatenate(starts)), pa.array(np.concatenate(content)), lists], schema=_PARAGRAPHS)
 
 
 def _shingle_sets(batches):
-    """The shingles of every paragraph that shares a band, as 32-bit hashes in order of size."""
-    within = PARAGRAPH - SHINGLE + 1
+    """The distinct shingles of the wanted paragraphs of each document."""
     for batch in batches:
-        hits = batch.column("hits")
-        of_doc = np.diff(hits.offsets.to_numpy())
-        key, start, owner = (hits.flatten().field(name) for name in ("key", "start", "owner"))
-        places = np.split(start.to_numpy(), np.cumsum(of_doc)[:-1])
-        found = [
-            np.sort(windows(word_hashes(text), SHINGLE)[at[:, None] + np.arange(within)].astype(np.uint32), axis=1)
-            for text, at in zip(texts(batch), places, strict=True)
-        ]
-        shingles = pa.array(np.concatenate(found).ravel().view(np.int32))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1, dtype=np.int32) * within), shingles)
-        ids = pa.array(np.repeat(batch.column("doc_id").to_numpy(), of_doc))
-        yield pa.RecordBatch.from_arrays([key, ids, start, owner, lists], schema=_SETS)
-
-
-def _alike_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, owner, owner_start``: paragraphs and the alike one of the smallest document in their band."""
-    banded = freeze(docs.mapInArrow(_banded, ddl(_BANDED)), "paragraphs")
-    shared = freeze(
-        banded.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last"),
-        "shared",
+        for text, wanted in zip(texts(batch), batch.column("wanted").to_pylist(), strict=True):
+            shingles = windows(word_hashes(text), SHINGLE).view(np.int64)
+            for one in wanted:
+                yield one["content"], np.unique(shingles[one["start"] + _WITHIN])
+
+
+def _compare(batches):
+    """Links that connect the alike paragraphs of each block."""
+
+    def finish(block, contents, parts, sets):
+        if len(contents) < 2:
+            return
+        alike = compare_block(sets, SIMILARITY)
+        if block[1] != block[2]:  # pairs within one part are compared in a block of their own
+            alike &= np.array(parts)[:, None] != np.array(parts)[None, :]
+        if alike.any():
+            yield from ((contents[k], contents[r]) for k, r in enumerate(spanning_roots(alike)) if k != r)
+
+    block, held = None, ([], [], [])
+    for batch in batches:
+        keys = zip(*(batch.column(c).to_pylist() for c in ("band", "i", "j")), strict=True)
+        values = zip(batch.column("content").to_pylist(), batch.column("part").to_pylist(), batch.column("shingles"), strict=True)
+        for key, (content, part, shingles) in zip(keys, values, strict=True):
+            if key != block:
+                yield from finish(block, *held)
+                block, held = key, ([], [], [])
+            for column, value in zip(held, (content, part, shingles.values.to_numpy()), strict=True):
+                column.append(value)
+    yield from finish(block, *held)
+
+
+def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """``content, family`` of paragraphs that are alike but not equal."""
+    banded = paragraphs.select("doc_id", "start", "content", F.explode("bands").alias("band"))
+    in_band = Window.partitionBy("band")
+    variants = freeze(
+        banded.withColumn("before", F.lag("content").over(in_band.orderBy("content")))
+        .withColumn("several", F.min("content").over(in_band) < F.max("content").over(in_band))
+        .where("several and (before is null or before <> content)")
+        .select("band", "content", "doc_id", "start"),
+        "variants",
+    )
+    wanted = (
+        variants.groupBy("content")
+        .agg(F.min(F.struct("doc_id", "start")).alias("at"))
+        .groupBy("at.doc_id")
+        .agg(F.collect_list(F.struct("content", "at.start")).alias("wanted"))
+    )
+    sets = docs.join(wanted, "doc_id").mapInArrow(lambda b: to_batches(_shingle_sets(b), _SETS), ddl(_SETS))
+    sets = freeze(sets.dropDuplicates(["content"]), "shingles")
+    extent = variants.groupBy("band").agg(F.ceil(F.count("*") / F.lit(BLOCK_DOCS)).alias("blocks"))
+    blocks = (
+        variants.join(extent, "band")
+        .withColumn("part", F.pmod(F.xxhash64("content"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "content")
+        .join(sets, "content")
+        .repartition(shuffle_partitions(docs.sparkSession), "band", "i", "j")
+        .sortWithinPartitions("band", "i", "j")
     )
-    hits = banded.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "owner")).alias("hits"))
-    sets = freeze(docs.join(hits, "doc_id").mapInArrow(_shingle_sets, ddl(_SETS)), "shingles")
-    owners = freeze(
-        sets.where("doc_id = owner").groupBy("key").agg(F.min(F.struct("start", "shingles")).alias("first")).select(
-            "key", F.col("first.start").alias("owner_start"), F.col("first.shingles").alias("of_owner")
-        ),
-        "owners",
+    alike = freeze(blocks.mapInArrow(lambda b: to_batches(_compare(b), _ALIKE), ddl(_ALIKE)), "alike")
+    return connected_components(alike).select(F.col("node").alias("content"), F.col("component").alias("family"))
+
+
+def _shared_paragraphs(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, family`` of every paragraph whose family has members in several documents."""
+    paragraphs = freeze(docs.mapInArrow(_paragraphs, ddl(_PARAGRAPHS)), "paragraphs")
+    families = _families(docs, paragraphs)
+    contents = freeze(
+        paragraphs.groupBy("content")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .join(families, "content", "left")
+        .where("first < last or family is not null")
+        .select("content", "first", "last", F.coalesce("family", "content").alias("family")),
+        "contents",
     )
-    common, either = F.array_intersect("shingles", "of_owner"), F.array_union("shingles", "of_owner")
-    alike = (F.col("shingles") == F.col("of_owner")) | (F.size(common) >= SIMILARITY * F.size(either))
-    return sets.where("doc_id <> owner").join(owners, "key").where(alike).select("doc_id", "start", "owner", "owner_start").distinct()
+    shared = contents.groupBy("family").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    # Stored, so that the join reads two plain shuffles and Spark can split paragraphs that everybody has.
+    wanted = freeze(contents.join(shared.select("family"), "family").select("content", "family"), "shared")
+    return paragraphs.select("doc_id", "start", "content").join(wanted, "content").select("doc_id", "start", "family")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -110,28 +190,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are runs of letters and digits, counted from 0, ``end_word`` excluded. Passages that are
     linked, directly or through others, form a class; the document ``keep_id``, the smallest of
-    the class, keeps its copies and the others are to be removed. Repeats within one document
-    only, and passages shorter than ``PARAGRAPH`` words, are not reported; null and empty texts
-    have none. Rows without a ``doc_id`` take no part. Repeated rows of a document should agree.
+    the class, keeps its copies and the others are to be removed. A copy of at least
+    ``PARAGRAPH + REACH - 1`` words is always found, up to fewer than ``REACH`` words at its ends.
+    Repeats within one document only, and passages shorter than ``PARAGRAPH`` words, are not
+    reported; null and empty texts have none. Rows without a ``doc_id`` take no part. Repeated
+    rows of a document should agree.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    links = freeze(_alike_paragraphs(docs), "links")
-    paragraphs = links.select("doc_id", "start").union(links.select("owner", "owner_start")).distinct()
     along = Window.partitionBy("doc_id").orderBy("start")
-    # Matches that overlap or follow each other within the reach of a cut belong to one passage.
-    starts = F.when(F.col("start") > F.coalesce(F.lag("start").over(along), F.lit(-(10**9))) + PARAGRAPH + REACH, F.col("start"))
+    # Paragraphs that overlap or follow each other within the reach of a cut belong to one passage.
+    opens = F.when(F.col("start") > F.coalesce(F.lag("start").over(along), F.lit(-(10**9))) + REACH, F.col("start"))
     placed = freeze(
-        paragraphs.withColumn("opens", starts)
+        _shared_paragraphs(docs)
+        .withColumn("opens", opens)
         .withColumn("first_word", F.max("opens").over(along))
-        .select("doc_id", "start", "first_word", F.xxhash64("doc_id", "first_word").alias("passage")),
+        .groupBy("doc_id", "first_word", "family")
+        .agg((F.max("start") + PARAGRAPH).alias("end_word"))
+        .withColumn("passage", F.xxhash64("doc_id", "first_word")),
         "passages",
     )
-    of_doc = placed.select("doc_id", "start", F.col("passage").alias("a"))
-    of_owner = placed.select(F.col("doc_id").alias("owner"), F.col("start").alias("owner_start"), F.col("passage").alias("b"))
-    edges = links.join(of_doc, ["doc_id", "start"]).join(of_owner, ["owner", "owner_start"]).select("a", "b").distinct()
-    classes = connected_components(edges).withColumnRenamed("node", "passage")
-    passages = placed.groupBy("passage", "doc_id", "first_word").agg((F.max("start") + PARAGRAPH).alias("end_word"))
-    named = freeze(passages.join(classes, "passage"), "classes")
+    classes = connected_components(placed.select(F.col("passage").alias("a"), F.col("family").alias("b")))
+    passages = placed.groupBy("passage", "doc_id", "first_word").agg(F.max("end_word").alias("end_word"))
+    named = freeze(passages.join(classes.withColumnRenamed("node", "passage"), "passage"), "classes")
     keepers = freeze(named.groupBy("component").agg(F.min("doc_id").alias("keep_id")), "keepers")
     return named.join(keepers, "component").select(
         "doc_id", "first_word", "end_word", "keep_id", (F.col("doc_id") > F.col("keep_id")).alias("removed")
