@@ -27,15 +27,16 @@ from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
 PARAGRAPH = 20
-REACH = 21
+REACH = 31
 SHINGLE = 5
 SIMILARITY = 0.8
-# Two paragraphs at the threshold share a band in 95 % of cases; closer ones more surely.
-BANDS, ROWS = 3, 2
+# Alike paragraphs that differ have 15 of 17 shingles in common: 97 % of such pairs share a band.
+BANDS, ROWS = 3, 3
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
 
 _PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
-_SETS = pa.schema([("content", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+_MEMBER = ("band", "i", "j", "part", "content")
+_SETS = pa.schema([*((name, pa.int64()) for name in _MEMBER), ("shingles", pa.list_(pa.int32()))])
 _ALIKE = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -101,12 +102,18 @@ def _as_batch(held: list[tuple]) -> pa.RecordBatch:
 
 
 def _shingle_sets(batches):
-    """The distinct shingles of the wanted paragraphs of each document."""
+    """The shingles of the wanted paragraphs of each document, as 32-bit hashes."""
     for batch in batches:
-        for text, wanted in zip(texts(batch), batch.column("wanted").to_pylist(), strict=True):
-            shingles = windows(word_hashes(text), SHINGLE).view(np.int64)
-            for one in wanted:
-                yield one["content"], np.unique(shingles[one["start"] + _WITHIN])
+        wanted = batch.column("wanted")
+        of_doc = np.diff(wanted.offsets.to_numpy())
+        members = wanted.flatten()
+        places = np.split(members.field("start").to_numpy(), np.cumsum(of_doc)[:-1])
+        found = [
+            windows(word_hashes(text), SHINGLE)[at[:, None] + _WITHIN].astype(np.uint32) for text, at in zip(texts(batch), places, strict=True)
+        ]
+        offsets = pa.array(np.arange(len(members) + 1, dtype=np.int32) * len(_WITHIN))
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).ravel().view(np.int32)))
+        yield pa.RecordBatch.from_arrays([*map(members.field, _MEMBER), lists], schema=_SETS)
 
 
 def _compare(batches):
@@ -129,7 +136,7 @@ def _compare(batches):
             if key != block:
                 yield from finish(block, *held)
                 block, held = key, ([], [], [])
-            for column, value in zip(held, (content, part, shingles.values.to_numpy()), strict=True):
+            for column, value in zip(held, (content, part, np.unique(shingles.values.to_numpy())), strict=True):
                 column.append(value)
     yield from finish(block, *held)
 
@@ -145,21 +152,19 @@ def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
         .select("band", "content", "doc_id", "start"),
         "variants",
     )
-    wanted = (
-        variants.groupBy("content")
-        .agg(F.min(F.struct("doc_id", "start")).alias("at"))
-        .groupBy("at.doc_id")
-        .agg(F.collect_list(F.struct("content", "at.start")).alias("wanted"))
-    )
-    sets = docs.join(wanted, "doc_id").mapInArrow(lambda b: to_batches(_shingle_sets(b), _SETS), ddl(_SETS))
-    sets = freeze(sets.dropDuplicates(["content"]), "shingles")
     extent = variants.groupBy("band").agg(F.ceil(F.count("*") / F.lit(BLOCK_DOCS)).alias("blocks"))
-    blocks = (
+    wanted = (
         variants.join(extent, "band")
         .withColumn("part", F.pmod(F.xxhash64("content"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "content")
-        .join(sets, "content")
+        .withColumn("i", F.least("part", "other"))
+        .withColumn("j", F.greatest("part", "other"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*_MEMBER, "start")).alias("wanted"))
+    )
+    blocks = (
+        docs.join(wanted, "doc_id")
+        .mapInArrow(_shingle_sets, ddl(_SETS))
         .repartition(shuffle_partitions(docs.sparkSession), "band", "i", "j")
         .sortWithinPartitions("band", "i", "j")
     )

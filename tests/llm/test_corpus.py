@@ -138,22 +138,26 @@ def test_repeated_passages(spark):
     assert left[0] == texts[0] and left[2] == texts[2] and len(left[1].split()) < 120 and left[1].split()[:45] == texts[1].split()[:45]
 
 
-def test_every_copy_of_forty_words_is_found(spark):
-    shared = [prose(500 + k, 40) for k in range(60)]
+def test_every_copy_of_fifty_words_is_found(spark):
+    shared = [prose(500 + k, 50) for k in range(60)]
     texts = [f"{prose(1000 + k, k)} {shared[k % 60]} {prose(2000 + k, 90 - k % 90)}" for k in range(120)]
     found = {r.doc_id: r.keep_id for r in passages.repeated_passages(documents(spark, texts)).collect()}
     assert found == {k: k % 60 for k in range(120)}
 
 
 def test_alike_paragraphs_are_linked_though_the_smallest_document_has_another_one(spark):
-    words = prose(6, 20).split()
-    # One changed word at an end leaves 15 of 17 shingles, one at each end 14 of 18.
-    texts = [" ".join(w) for w in (["x", *words[1:]], [*words[:-1], "y"], words, prose(7, 20).split())]
-    sets = [set(shingles.shingle_set(t).tolist()) for t in texts]
+    texts = []
+    for k in range(40):
+        words = prose(k, 20).split()
+        # One changed word at an end leaves 15 of 17 shingles, one at each end 14 of 18.
+        texts += [" ".join(w) for w in (["x", *words[1:]], [*words[:-1], "y"], words)]
+    sets = [set(shingles.shingle_set(t).tolist()) for t in texts[:3]]
     alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
     assert (alike(0, 1), alike(0, 2), alike(1, 2)) == (False, True, True)
     found = {r.doc_id: r.keep_id for r in passages.repeated_passages(documents(spark, texts)).collect()}
-    assert found == {0: 0, 1: 0, 2: 0}
+    assert all(keep // 3 == k // 3 for k, keep in found.items())
+    # Bands find 97 % of the links.
+    assert sum(found.get(k) == k - k % 3 for k in range(120)) >= 0.9 * 120
 
 
 def test_mix_reaches_its_targets(spark):
