@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bucketry.llm.batches import ddl, shuffle_partitions, texts, to_batches
 from bucketry.llm.components import connected_components
 from bucketry.llm.near_dedup import BLOCK_DOCS, compare_block, spanning_roots
-from bucketry.llm.shingles import WORD_BYTE, MinHasher, mix, windows, word_hashes
+from bucketry.llm.shingles import WORD_BYTE, MinHasher, windows, word_hashes
 from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
@@ -32,7 +32,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Alike paragraphs that differ have 15 of 17 shingles in common: 97 % of such pairs share a band.
 BANDS, ROWS = 3, 3
+# Up to so many paragraphs, comparing sets one by one is faster than a matrix.
+FEW = 16
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
+_TILES = np.arange(0, PARAGRAPH, SHINGLE)
 
 _PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
 _MEMBER = ("band", "i", "j", "part", "content")
@@ -45,8 +48,15 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     if len(words) < PARAGRAPH:
         return np.empty(0, np.int64)
     pairs = windows(words, 2)[: len(words) - PARAGRAPH + 1]
-    least = sliding_window_view(pairs, min(REACH, len(pairs))).argmin(axis=1)  # the first of equal ones
-    return np.unique(least + np.arange(len(least)))
+    reach = min(REACH, len(pairs))
+    least, width = pairs, 1
+    while width < reach:
+        step = min(width, reach - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    # The place of the smallest pair (the first of equal ones) only moves when another is smaller or it drops out.
+    moved = np.flatnonzero((least[1:] != least[:-1]) | (pairs[: len(least) - 1] == least[:-1])) + 1
+    moved = np.append(0, moved)
+    return np.unique(sliding_window_view(pairs, reach)[moved].argmin(axis=1) + moved)
 
 
 def _cut(batches):
@@ -59,23 +69,23 @@ def _cut(batches):
             starts = paragraph_starts(words)
             if not len(starts):
                 continue
-            content = windows(words, PARAGRAPH)[starts].view(np.int64)
+            shingles = windows(words, SHINGLE)
+            # Shingles side by side cover all words of a paragraph.
+            content = windows(shingles[starts[:, None] + _TILES].ravel(), len(_TILES))[:: len(_TILES)].view(np.int64)
             slot = content & (len(recent) - 1)
             new = np.flatnonzero(recent[slot] != content)
             recent[slot] = content
-            yield doc_id, starts, content, new, _bands(hasher, windows(words, SHINGLE), starts[new])
+            yield doc_id, starts, content, new, _bands(hasher, shingles, starts[new])
 
 
 def _bands(hasher: MinHasher, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of band hashes per paragraph."""
-    of_paragraph = shingles[starts[:, None] + _WITHIN]
-    bands = np.empty((len(starts), BANDS), np.uint64)
-    for band in range(BANDS):
-        total = np.full(len(starts), band, np.uint64)
-        for row in range(band * ROWS, (band + 1) * ROWS):
-            total = mix(total + (of_paragraph * hasher.multiply[row] + hasher.add[row]).min(axis=1))
-        bands[:, band] = total
-    return bands.view(np.int64)
+    bands = np.empty((len(starts), BANDS), np.int64)
+    multiply, add = hasher.multiply[:, None, None], hasher.add[:, None, None]
+    for at in range(0, len(starts), 4096):
+        least = (shingles[_WITHIN[:, None] + starts[at : at + 4096]] * multiply + add).min(axis=1)
+        bands[at : at + 4096] = hasher.combine(least.T)
+    return bands
 
 
 def _paragraphs(batches, rows: int = 20_000):
@@ -120,24 +130,32 @@ def _compare(batches):
     """Links that connect the alike paragraphs of each block."""
 
     def finish(block, contents, parts, sets):
-        if len(contents) < 2:
+        within = block and block[1] == block[2]  # other blocks leave out pairs of one part
+        if len(contents) <= FEW:
+            for k, one in enumerate(sets):
+                for j in range(k):
+                    common = len(one & sets[j])
+                    if common >= SIMILARITY * (len(one) + len(sets[j]) - common) and (within or parts[j] != parts[k]):
+                        yield contents[k], contents[j]
             return
-        alike = compare_block(sets, SIMILARITY)
-        if block[1] != block[2]:  # pairs within one part are compared in a block of their own
+        alike = compare_block([np.array(list(s)) for s in sets], SIMILARITY)
+        if not within:
             alike &= np.array(parts)[:, None] != np.array(parts)[None, :]
         if alike.any():
             yield from ((contents[k], contents[r]) for k, r in enumerate(spanning_roots(alike)) if k != r)
 
     block, held = None, ([], [], [])
     for batch in batches:
-        keys = zip(*(batch.column(c).to_pylist() for c in ("band", "i", "j")), strict=True)
-        values = zip(batch.column("content").to_pylist(), batch.column("part").to_pylist(), batch.column("shingles"), strict=True)
-        for key, (content, part, shingles) in zip(keys, values, strict=True):
+        keys = zip(*(batch.column(c).to_numpy().tolist() for c in ("band", "i", "j")), strict=True)
+        shingles = batch.column("shingles").flatten().to_numpy().reshape(-1, len(_WITHIN)).tolist()
+        values = zip(batch.column("content").to_numpy().tolist(), batch.column("part").to_numpy().tolist(), map(frozenset, shingles), strict=True)
+        for key, value in zip(keys, values, strict=True):
             if key != block:
-                yield from finish(block, *held)
+                if len(held[0]) > 1:
+                    yield from finish(block, *held)
                 block, held = key, ([], [], [])
-            for column, value in zip(held, (content, part, np.unique(shingles.values.to_numpy())), strict=True):
-                column.append(value)
+            for column, part in zip(held, value, strict=True):
+                column.append(part)
     yield from finish(block, *held)
 
 

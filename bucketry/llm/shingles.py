@@ -33,7 +33,7 @@ def word_hashes(text: str) -> np.ndarray:
     letters = data[inside].astype(np.uint64) + np.uint64(1)
     first = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(letters * _POWERS[place % len(_POWERS)], first))
+    return mix(np.add.reduceat(letters * _POWERS[place & (len(_POWERS) - 1)], first))
 
 
 def windows(words: np.ndarray, n: int) -> np.ndarray:
@@ -83,6 +83,10 @@ class MinHasher:
         least = np.full(len(self.add), np.iinfo(np.uint64).max, np.uint64)
         for at in range(0, len(shingles), 2048):
             np.minimum(least, (shingles[at : at + 2048, None] * self.multiply + self.add).min(axis=0), out=least)
-        rows = least.reshape(self.bands, self.rows)
+        return self.combine(least)
+
+    def combine(self, least: np.ndarray) -> np.ndarray:
+        """Band hashes from the smallest values of each hash function, along the last axis."""
+        rows = least.reshape(*least.shape[:-1], self.bands, self.rows)
         band = np.arange(self.bands, dtype=np.uint64)
-        return mix((rows * _PLACES[: self.rows]).sum(axis=1, dtype=np.uint64) + band).view(np.int64)
+        return mix((rows * _PLACES[: self.rows]).sum(axis=-1, dtype=np.uint64) + band).view(np.int64)
