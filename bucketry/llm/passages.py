@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ BANDS, ROWS = 3, 3
 # Up to so many paragraphs, comparing sets one by one is faster than a matrix.
 FEW = 16
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
+_PAIR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of the two words matters
 _TILES = np.arange(0, PARAGRAPH, SHINGLE)
 
 _PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -47,7 +47,7 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     """Where paragraphs start, as word positions; none in a text of fewer than ``PARAGRAPH`` words."""
     if len(words) < PARAGRAPH:
         return np.empty(0, np.int64)
-    pairs = windows(words, 2)[: len(words) - PARAGRAPH + 1]
+    pairs = (words[:-1] * _PAIR + words[1:])[: len(words) - PARAGRAPH + 1]
     reach = min(REACH, len(pairs))
     least, width = pairs, 1
     while width < reach:
@@ -56,7 +56,7 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     # The place of the smallest pair (the first of equal ones) only moves when another is smaller or it drops out.
     moved = np.flatnonzero((least[1:] != least[:-1]) | (pairs[: len(least) - 1] == least[:-1])) + 1
     moved = np.append(0, moved)
-    return np.unique(sliding_window_view(pairs, reach)[moved].argmin(axis=1) + moved)
+    return np.unique(pairs[moved[:, None] + np.arange(reach)].argmin(axis=1) + moved)
 
 
 def _cut(batches):

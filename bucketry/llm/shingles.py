@@ -24,9 +24,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word, in order."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(b" %b " % text.lower().encode("utf-8", "replace"), np.uint8)
     inside = WORD_BYTE[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     lengths = edges[1::2] - edges[::2]
     if not len(lengths):
         return np.empty(0, np.uint64)
