@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def texts(batch: pa.RecordBatch, name: str = "text") -> Iterator[str]:
@@ -13,6 +16,14 @@ def texts(batch: pa.RecordBatch, name: str = "text") -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def pieces(batch: pa.RecordBatch, max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces with about ``max_bytes`` of text; a longer text is not divided."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    ends = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // max_bytes)) + 1
+    for start, end in pairwise([0, *ends.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 2000, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Row tuples as record batches of at most ``size`` rows and about ``max_bytes`` of binary data."""
     held: list[tuple] = []

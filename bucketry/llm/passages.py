@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bucketry.llm.batches import ddl, shuffle_partitions, texts, to_batches
+from bucketry.llm.batches import ddl, pieces, shuffle_partitions, texts, to_batches
 from bucketry.llm.components import connected_components
 from bucketry.llm.near_dedup import BLOCK_DOCS, compare_block, spanning_roots
-from bucketry.llm.shingles import WORD_BYTE, MinHasher, windows, word_hashes
+from bucketry.llm.shingles import WORD_BYTE, MinHasher, mix, windows, word_hashes_of_all
 from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
@@ -36,6 +36,8 @@ FEW = 16
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of the two words matters
 _TILES = np.arange(0, PARAGRAPH, SHINGLE)
+# Odd, one for each shingle that covers a paragraph.
+_PLACES = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
 _PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
 _MEMBER = ("band", "i", "j", "part", "content")
@@ -43,86 +45,71 @@ _SETS = pa.schema([*((name, pa.int64()) for name in _MEMBER), ("shingles", pa.li
 _ALIKE = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def paragraph_starts(words: np.ndarray) -> np.ndarray:
-    """Where paragraphs start, as word positions; none in a text of fewer than ``PARAGRAPH`` words."""
-    if len(words) < PARAGRAPH:
-        return np.empty(0, np.int64)
-    pairs = (words[:-1] * _PAIR + words[1:])[: len(words) - PARAGRAPH + 1]
-    reach = min(REACH, len(pairs))
+def paragraph_starts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where paragraphs start in the words of several texts, text ``k`` being ``words[bounds[k]:bounds[k + 1]]``.
+
+    A text of fewer than ``PARAGRAPH`` words has none; one too short for a whole reach has one.
+    """
+    pairs = words[:-1] * _PAIR + words[1:]
+    begins, places = bounds[:-1], np.diff(bounds) - PARAGRAPH + 1
+    short = np.flatnonzero((places > 0) & (places <= REACH)).tolist()
+    starts = np.array([begins[k] + pairs[begins[k] : begins[k] + places[k]].argmin() for k in short], np.int64)
+    if not (places > REACH).any():
+        return starts
     least, width = pairs, 1
-    while width < reach:
-        step = min(width, reach - width)
+    while width < REACH:
+        step = min(width, REACH - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
     # The place of the smallest pair (the first of equal ones) only moves when another is smaller or it drops out.
     moved = np.flatnonzero((least[1:] != least[:-1]) | (pairs[: len(least) - 1] == least[:-1])) + 1
-    moved = np.append(0, moved)
-    return np.unique(pairs[moved[:, None] + np.arange(reach)].argmin(axis=1) + moved)
+    moved = np.append(moved, begins[places > REACH])
+    text = np.searchsorted(bounds, moved, "right") - 1
+    moved = moved[moved + REACH <= (begins + places)[text]]  # a reach never leaves its text
+    return np.unique(np.append(starts, pairs[moved[:, None] + np.arange(REACH)].argmin(axis=1) + moved))
 
 
-def _cut(batches):
+def _paragraphs(batches):
     """Every paragraph with a hash of its words; the bands only where the task has not just returned them."""
     hasher = MinHasher(BANDS, ROWS)
     recent = np.zeros(1 << 20, np.int64)
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
-            words = word_hashes(text)
-            starts = paragraph_starts(words)
-            if not len(starts):
-                continue
-            shingles = windows(words, SHINGLE)
-            # Shingles side by side cover all words of a paragraph.
-            content = windows(shingles[starts[:, None] + _TILES].ravel(), len(_TILES))[:: len(_TILES)].view(np.int64)
-            slot = content & (len(recent) - 1)
-            new = np.flatnonzero(recent[slot] != content)
-            recent[slot] = content
-            yield doc_id, starts, content, new, _bands(hasher, shingles, starts[new])
-
-
-def _bands(hasher: MinHasher, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of band hashes per paragraph."""
-    bands = np.empty((len(starts), BANDS), np.int64)
-    multiply, add = hasher.multiply[:, None, None], hasher.add[:, None, None]
-    for at in range(0, len(starts), 4096):
-        least = (shingles[_WITHIN[:, None] + starts[at : at + 4096]] * multiply + add).min(axis=1)
-        bands[at : at + 4096] = hasher.combine(least.T)
+    for piece in (piece for batch in batches for piece in pieces(batch)):
+        words, bounds = word_hashes_of_all(list(texts(piece)))
+        starts = paragraph_starts(words, bounds)
+        if not len(starts):
+            continue
+        text = np.searchsorted(bounds, starts, "right") - 1
+        shingles = windows(words, SHINGLE)[_WITHIN[:, None] + starts]
+        # Shingles side by side cover all words of a paragraph.
+        content = mix((shingles[_TILES] * _PLACES[:, None]).sum(axis=0, dtype=np.uint64)).view(np.int64)
+        slot = content & (len(recent) - 1)
+        new = recent[slot] != content
+        recent[slot] = content
+        offsets = np.append(0, np.cumsum(new * BANDS)).astype(np.int32)
+        bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(_bands(hasher, shingles[:, new]).ravel()))
+        doc_ids = piece.column("doc_id").to_numpy()[text]
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts - bounds[text]), pa.array(content), bands], schema=_PARAGRAPHS)
+
+
+def _bands(hasher: MinHasher, shingles: np.ndarray) -> np.ndarray:
+    """One row of band hashes for each column of ``shingles``."""
+    bands = np.empty((shingles.shape[1], BANDS), np.int64)
+    for at in range(0, len(bands), 512):
+        some = shingles[:, at : at + 512]
+        least = [(some * multiply + add).min(axis=0) for multiply, add in zip(hasher.multiply, hasher.add, strict=True)]
+        bands[at : at + 512] = hasher.combine(np.stack(least, axis=1))
     return bands
 
 
-def _paragraphs(batches, rows: int = 20_000):
-    held, size = [], 0
-    for found in _cut(batches):
-        held.append(found)
-        size += len(found[1])
-        if size >= rows:
-            yield _as_batch(held)
-            held, size = [], 0
-    if held:
-        yield _as_batch(held)
-
-
-def _as_batch(held: list[tuple]) -> pa.RecordBatch:
-    ids, starts, content, new, bands = zip(*held, strict=True)
-    counts = [np.zeros(len(s), np.int32) for s in starts]
-    for count, at in zip(counts, new, strict=True):
-        count[at] = BANDS
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands).ravel()))
-    doc_ids = np.repeat(np.array(ids, np.int64), [len(s) for s in starts])
-    return pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(np.concatenate(starts)), pa.array(np.concatenate(content)), lists], schema=_PARAGRAPHS)
-
-
 def _shingle_sets(batches):
     """The shingles of the wanted paragraphs of each document, as 32-bit hashes."""
-    for batch in batches:
-        wanted = batch.column("wanted")
-        of_doc = np.diff(wanted.offsets.to_numpy())
+    for piece in (piece for batch in batches for piece in pieces(batch)):
+        words, bounds = word_hashes_of_all(list(texts(piece)))
+        wanted = piece.column("wanted")
         members = wanted.flatten()
-        places = np.split(members.field("start").to_numpy(), np.cumsum(of_doc)[:-1])
-        found = [
-            windows(word_hashes(text), SHINGLE)[at[:, None] + _WITHIN].astype(np.uint32) for text, at in zip(texts(batch), places, strict=True)
-        ]
+        starts = members.field("start").to_numpy() + np.repeat(bounds[:-1], np.diff(wanted.offsets.to_numpy()))
+        shingles = windows(words, SHINGLE).astype(np.uint32).view(np.int32)[starts[:, None] + _WITHIN]
         offsets = pa.array(np.arange(len(members) + 1, dtype=np.int32) * len(_WITHIN))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).ravel().view(np.int32)))
+        lists = pa.ListArray.from_arrays(offsets, pa.array(shingles.ravel()))
         yield pa.RecordBatch.from_arrays([*map(members.field, _MEMBER), lists], schema=_SETS)
 
 
@@ -162,10 +149,11 @@ def _compare(batches):
 def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """``content, family`` of paragraphs that are alike but not equal."""
     banded = paragraphs.select("doc_id", "start", "content", F.explode("bands").alias("band"))
-    in_band = Window.partitionBy("band")
+    in_band = Window.partitionBy("band").orderBy("content")
+    whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # shares the sort with lag
     variants = freeze(
-        banded.withColumn("before", F.lag("content").over(in_band.orderBy("content")))
-        .withColumn("several", F.min("content").over(in_band) < F.max("content").over(in_band))
+        banded.withColumn("before", F.lag("content").over(in_band))
+        .withColumn("several", F.first("content").over(whole_band) < F.last("content").over(whole_band))
         .where("several and (before is null or before <> content)")
         .select("band", "content", "doc_id", "start"),
         "variants",

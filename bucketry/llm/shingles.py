@@ -6,34 +6,54 @@ ASCII counts as a letter. All hashes are the same in every process.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 
 WORD_BYTE = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
-_POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
+_IS_WORD_BYTE = WORD_BYTE.tobytes()
+# Words of more bytes are hashed one by one.
+LONG_WORD = 24
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _PLACES = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers so that each output bit depends on all input bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word, in order."""
-    data = np.frombuffer(b" %b " % text.lower().encode("utf-8", "replace"), np.uint8)
-    inside = WORD_BYTE[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    lengths = edges[1::2] - edges[::2]
-    if not len(lengths):
-        return np.empty(0, np.uint64)
-    letters = data[inside].astype(np.uint64) + np.uint64(1)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(letters * _POWERS[place & (len(_POWERS) - 1)], first))
+    return word_hashes_of_all([text])[0]
+
+
+def word_hashes_of_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of several texts in a row, and where each text begins in them (with the end of the last)."""
+    encoded = [text.lower().encode("utf-8", "replace") for text in texts]
+    data = b" %b        " % b" ".join(encoded)  # room to read 8 bytes from any letter
+    inside = np.frombuffer(data.translate(_IS_WORD_BYTE), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    first, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    total = eight[first] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    for at in range(8, LONG_WORD, 8):
+        longer = np.flatnonzero(lengths > at)
+        if not len(longer):
+            break
+        total[longer] = mix(total[longer]) + (eight[first[longer] + at] & _FIRST_BYTES[np.minimum(lengths[longer] - at, 8)])
+    else:
+        for k in np.flatnonzero(lengths > LONG_WORD).tolist():
+            word = data[first[k] : first[k] + lengths[k]]
+            total[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    begins = np.append(0, np.cumsum([len(e) + 1 for e in encoded]))
+    return mix(total + lengths.astype(np.uint64) * _PLACES[0]), np.searchsorted(first, begins)
 
 
 def windows(words: np.ndarray, n: int) -> np.ndarray:
