@@ -26,11 +26,11 @@ from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
 PARAGRAPH = 20
-REACH = 31
+REACH = 21
 SHINGLE = 5
 SIMILARITY = 0.8
-# Alike paragraphs that differ have 15 of 17 shingles in common: 97 % of such pairs share a band.
-BANDS, ROWS = 3, 3
+# Two paragraphs at the threshold share a band in 95 % of cases; closer ones more surely.
+BANDS, ROWS = 3, 2
 # Up to so many paragraphs, comparing sets one by one is faster than a matrix.
 FEW = 16
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
