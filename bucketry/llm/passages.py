@@ -7,8 +7,9 @@ Two copies of a passage therefore contain the same paragraphs whatever surrounds
 
 Equal paragraphs are one node from the start. Different ones meet in MinHash bands over five-word
 shingles, and all that share a band are compared on their full shingle sets, in blocks of bounded
-size. Alike paragraphs form a family; neighbouring paragraphs of shared families grow into
-passages, and connected passages form a class of which the smallest ``doc_id`` keeps its copy.
+size. Alike paragraphs form a family, of which the smallest ``doc_id`` that holds one keeps its
+copy. So every shared paragraph stays somewhere, also where no document holds all that its
+neighbours share. Neighbouring paragraphs with the same keeper grow into passages.
 """
 
 from __future__ import annotations
@@ -179,7 +180,7 @@ def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
 
 
 def _shared_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, family`` of every paragraph whose family has members in several documents."""
+    """``doc_id, start, keep_id`` of every paragraph whose family has members in several documents; ``keep_id`` is the first."""
     paragraphs = freeze(docs.mapInArrow(_paragraphs, ddl(_PARAGRAPHS)), "paragraphs")
     families = _families(docs, paragraphs)
     contents = freeze(
@@ -190,18 +191,19 @@ def _shared_paragraphs(docs: DataFrame) -> DataFrame:
         .select("content", "first", "last", F.coalesce("family", "content").alias("family")),
         "contents",
     )
-    shared = contents.groupBy("family").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    shared = contents.groupBy("family").agg(F.min("first").alias("keep_id"), F.max("last").alias("last")).where("keep_id < last")
     # Stored, so that the join reads two plain shuffles and Spark can split paragraphs that everybody has.
-    wanted = freeze(contents.join(shared.select("family"), "family").select("content", "family"), "shared")
-    return paragraphs.select("doc_id", "start", "content").join(wanted, "content").select("doc_id", "start", "family")
+    wanted = freeze(contents.join(shared.select("family", "keep_id"), "family").select("content", "keep_id"), "shared")
+    return paragraphs.select("doc_id", "start", "content").join(wanted, "content").select("doc_id", "start", "keep_id")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, first_word, end_word, keep_id, removed``: every passage that another document holds too.
 
-    Words are runs of letters and digits, counted from 0, ``end_word`` excluded. Passages that are
-    linked, directly or through others, form a class; the document ``keep_id``, the smallest of
-    the class, keeps its copies and the others are to be removed. A copy of at least
+    Words are runs of letters and digits, counted from 0, ``end_word`` excluded. The document
+    ``keep_id``, the smallest that holds the paragraphs of the passage, keeps them and the others
+    are to be removed. What a document keeps is never part of a passage to be removed from it;
+    passages with different keepers may overlap. A copy of at least
     ``PARAGRAPH + REACH - 1`` words is always found, up to fewer than ``REACH`` words at its ends.
     Repeats within one document only, and passages shorter than ``PARAGRAPH`` words, are not
     reported; null and empty texts have none. Rows without a ``doc_id`` take no part. Repeated
@@ -209,23 +211,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     along = Window.partitionBy("doc_id").orderBy("start")
-    # Paragraphs that overlap or follow each other within the reach of a cut belong to one passage.
-    opens = F.when(F.col("start") > F.coalesce(F.lag("start").over(along), F.lit(-(10**9))) + REACH, F.col("start"))
-    placed = freeze(
+    kept = F.when(F.col("doc_id") == F.col("keep_id"), F.col("start"))
+    # Where a paragraph to be removed overlaps kept ones, only the words between them go.
+    placed = (
         _shared_paragraphs(docs)
-        .withColumn("opens", opens)
-        .withColumn("first_word", F.max("opens").over(along))
-        .groupBy("doc_id", "first_word", "family")
-        .agg((F.max("start") + PARAGRAPH).alias("end_word"))
-        .withColumn("passage", F.xxhash64("doc_id", "first_word")),
-        "passages",
+        .withColumn("before", F.max(kept).over(along.rangeBetween(1 - PARAGRAPH, 0)) + PARAGRAPH)
+        .withColumn("after", F.min(kept).over(along.rangeBetween(0, PARAGRAPH - 1)))
+        .withColumn("removed", F.col("doc_id") > F.col("keep_id"))
+        .withColumn("first_word", F.when(F.col("removed"), F.greatest("start", "before")).otherwise(F.col("start")))
+        .withColumn("end_word", F.when(F.col("removed"), F.least(F.col("start") + PARAGRAPH, "after")).otherwise(F.col("start") + PARAGRAPH))
+        .where("first_word < end_word")
     )
-    classes = connected_components(placed.select(F.col("passage").alias("a"), F.col("family").alias("b")))
-    passages = placed.groupBy("passage", "doc_id", "first_word").agg(F.max("end_word").alias("end_word"))
-    named = freeze(passages.join(classes.withColumnRenamed("node", "passage"), "passage"), "classes")
-    keepers = freeze(named.groupBy("component").agg(F.min("doc_id").alias("keep_id")), "keepers")
-    return named.join(keepers, "component").select(
-        "doc_id", "first_word", "end_word", "keep_id", (F.col("doc_id") > F.col("keep_id")).alias("removed")
+    # Paragraphs that overlap or follow each other within the reach of a cut belong to one passage.
+    by_keeper = Window.partitionBy("doc_id", "keep_id").orderBy("first_word", "end_word")
+    gap = F.col("first_word") - F.lag("end_word").over(by_keeper)
+    opens = F.when(gap.isNull() | (gap > REACH - PARAGRAPH), F.col("first_word"))
+    return (
+        placed.withColumn("opens", opens)
+        .withColumn("opens", F.max("opens").over(by_keeper))
+        .groupBy("doc_id", F.col("opens").alias("first_word"), "keep_id", "removed")
+        .agg(F.max("end_word").alias("end_word"))
+        .select("doc_id", "first_word", "end_word", "keep_id", "removed")
     )
 
 
@@ -242,7 +248,7 @@ def drop_repeated_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 kept, at = [], 0
                 for span in sorted(spans or (), key=lambda s: s["first_word"]):
                     kept.append(data[at : edges[2 * span["first_word"]]])
-                    at = int(edges[2 * span["end_word"] - 1])
+                    at = max(at, int(edges[2 * span["end_word"] - 1]))
                 yield doc_id, (b"".join(kept) + data[at:]).decode("utf-8")
 
     by_doc = passages.where("removed").groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("removed"))

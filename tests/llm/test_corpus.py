@@ -138,6 +138,19 @@ def test_repeated_passages(spark):
     assert left[0] == texts[0] and left[2] == texts[2] and len(left[1].split()) < 120 and left[1].split()[:45] == texts[1].split()[:45]
 
 
+def test_shared_text_that_no_document_holds_as_a_whole_survives(spark):
+    words = prose(8, 260).split()
+    spans = {1: (0, 120), 2: (0, 200), 3: (80, 200), 4: (150, 260), 5: (60, 260)}
+    texts = [prose(9, 30), *(" ".join(words[a:b]) for a, b in spans.values())]
+    docs = documents(spark, texts)
+    left = [r.text.split() for r in passages.drop_repeated_passages(docs, passages.repeated_passages(docs)).collect()]
+    runs = {tuple(t[k : k + passages.PARAGRAPH]) for t in left for k in range(len(t))}
+    hashes, bounds = shingles.word_hashes_of_all(texts)
+    for start in passages.paragraph_starts(hashes, bounds).tolist():
+        assert tuple(" ".join(texts).split()[start : start + passages.PARAGRAPH]) in runs
+    assert sum(map(len, left)) < 400 < sum(len(t.split()) for t in texts)
+
+
 def test_every_copy_of_forty_words_is_found(spark):
     shared = [prose(500 + k, 40) for k in range(60)]
     texts = [f"{prose(1000 + k, k)} {shared[k % 60]} {prose(2000 + k, 90 - k % 90)}" for k in range(120)]
