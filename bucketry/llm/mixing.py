@@ -12,7 +12,7 @@ copies: everybody gets the integer part, and a hash of the id picks who gets one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketry.session import freeze
@@ -75,11 +75,16 @@ def entropy_balance(targets: DataFrame, sized: DataFrame, tolerance: float = 1e-
         tilts = tilts.drop("step")
 
 
+def _order() -> Column:
+    """The place of a document in the deal: a hash of its id, different for every id, or of its text if it has none."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+
+
 def round_to_copies(sized: DataFrame, rates: DataFrame) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and the whole number of ``copies`` of each document.
 
     A source needs ``target`` minus the integer part of its rate for everybody in extra copies.
-    Documents are dealt into bins by a hash of their id; whole bins get an extra copy while they
+    Documents are dealt into bins by their ``order``; whole bins get an extra copy while they
     fit. The documents that follow, up to about 1000, then fill the gap one by one, each if it
     still fits, so a source misses its target by less than its shortest documents.
     """
@@ -89,7 +94,7 @@ def round_to_copies(sized: DataFrame, rates: DataFrame) -> DataFrame:
         "target",
         F.least(F.floor(F.col("rate") + 1e-6), F.lit(MAX_COPIES)).alias("base"),
     ).withColumn("extra", F.greatest(F.round("target") - F.col("base") * F.col("source_size"), F.lit(0)))
-    binned = sized.withColumn("order", F.xxhash64("doc_id")).withColumn("bin", F.pmod("order", F.lit(_BINS)))
+    binned = sized.withColumn("bin", F.pmod("order", F.lit(_BINS)))
     upto = Window.partitionBy("source").orderBy("bin")
     bins = (
         binned.groupBy("source", "bin")
@@ -124,34 +129,40 @@ def round_to_copies(sized: DataFrame, rates: DataFrame) -> DataFrame:
         placed.where("bin > full_bin and bin <= last_bin and size > 0")
         .groupBy("of")
         .agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("order", "doc_id", "size"))), 1, 2 * _FILLERS).alias("next"),
+            F.slice(F.array_sort(F.collect_list(F.struct("order", "size"))), 1, 2 * _FILLERS).alias("next"),
             F.first(F.col("extra") - F.col("full_words")).cast("bigint").alias("gap"),
         )
         .select(
             F.expr(
                 "explode(aggregate(next, struct(gap as gap, cast(array() as array<bigint>) as ids), "
-                "(a, d) -> if(d.size <= a.gap, struct(a.gap - d.size as gap, array_append(a.ids, d.doc_id) as ids), a)).ids)"
+                "(a, d) -> if(d.size <= a.gap, struct(a.gap - d.size as gap, array_append(a.ids, d.order) as ids), a)).ids)"
             ).alias("filler")
         )
+        .distinct()
     )
     more = (F.col("bin") <= F.col("full_bin")) | F.col("filler").isNotNull()
-    return placed.join(fillers, F.col("doc_id") == F.col("filler"), "left").select(
+    return placed.join(fillers, F.col("order") == F.col("filler"), "left").select(
         *sized.columns, "source_size", "target", (F.col("base") + F.when(more & (F.col("extra") > 0), 1).otherwise(0)).alias("copies")
     )
 
 
+def _deal(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """What ``mix_sources`` returns, with the ``order`` of each document."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
+    sized = freeze(docs.select("doc_id", "source", size.alias("size"), _order().alias("order")), "sizes")
+    targets = freeze(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
+    return round_to_copies(sized, entropy_balance(targets, sized))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every document.
 
     ``size`` counts blank-separated words (null text: 0). No document is taken more than three
     times, and the same documents always give the same mix. A null source is a source of its own.
     Documents without words get the copies of their source and add nothing. Repeated rows of one
-    document are dealt alike.
+    document are dealt alike, and so are equal texts without a ``doc_id``.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
-    sized = freeze(docs.select("doc_id", "source", size.alias("size")), "sizes")
-    targets = freeze(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
-    return round_to_copies(sized, entropy_balance(targets, sized))
+    return _deal(docs, weights).drop("order")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +172,11 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: the mix itself, each document repeated as often as it is taken. Rows without a ``doc_id`` are not dealt."""
-    copies = mix_sources(docs).select(F.col("doc_id").alias("taken_id"), "copies").where("copies > 0").distinct()
-    repeated = docs.join(copies, F.col("doc_id") == F.col("taken_id"))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Pipeline stage: the mix itself, each document repeated as often as it is taken."""
+    named = docs.select(F.struct("*").alias("row"), "doc_id", "source", _order().alias("order"))
+    copies = _deal(docs, WEIGHTS).where("copies > 0").select(
+        F.col("doc_id").alias("taken_id"), F.col("source").alias("of"), F.col("order").alias("taken_order"), "copies"
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("of")) & (F.col("order") == F.col("taken_order"))
+    repeated = named.join(copies.distinct(), same)
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -227,14 +227,14 @@ def _prune(rows: DataFrame, rule: Rule, precision: float, support: int) -> Rule:
     return max(worth, key=lambda s: (worth[s], -len(s)), default=())
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The statistics of every document with ``base_failed``, ``rule`` and ``kept``.
+def judge_quality(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
+    """The columns named in ``keep`` and the statistics of every document with ``base_failed``, ``rule`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 is bad). A document is kept if it passes the fixed
     limits and no learned rule covers it; ``rule`` is the number of the first that does. Null and
     empty texts have no words and fail the limits. Repeated rows are judged alike.
     """
-    stats = freeze(text_statistics(docs), "statistics")
+    stats = freeze(text_statistics(docs, *keep), "statistics")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     rules = learn_rules(stats.where(~fails_limits()).join(known, "doc_id"))
     return (
@@ -254,6 +254,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: documents without those that the rules reject. Rows without a ``doc_id`` are judged too."""
-    judged = judge_quality(docs, read_table(spark, data_dir, "labels"))
-    rejected = judged.where("not kept").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti").select(docs.columns)
+    # Without an id it is the text that tells a document from others.
+    digest = F.when(F.col("doc_id").isNull(), F.sha2(F.col("text").cast("binary"), 256))
+    judged = judge_quality(docs.select("doc_id", "text", digest.alias("digest")), read_table(spark, data_dir, "labels"), "digest")
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("rejected_id"), F.col("digest").alias("rejected_digest")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & digest.eqNullSafe(F.col("rejected_digest"))
+    return docs.join(rejected, same, "left_anti").select(docs.columns)

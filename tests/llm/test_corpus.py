@@ -253,3 +253,11 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert after.count() > docs.count() * 0.6, name
         docs = spark.createDataFrame(after.collect(), docs.schema)
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_pipeline_stages_keep_clean_documents_without_an_id(spark, sf0001):
+    texts = [prose(k, 60) for k in range(30)]
+    rows = [(None if k % 3 else k, t, "en", "s", None) for k, t in enumerate(texts)] + [(None, "too short", "en", "s", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.text for r in quality.quality_stage(spark, docs, sf0001).collect()) == sorted(texts)
+    assert sorted(r.text for r in mixing.mixing_stage(spark, docs.where("text <> 'too short'"), sf0001).collect()) == sorted(texts)
