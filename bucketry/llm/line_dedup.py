@@ -3,7 +3,8 @@
 The index of a corpus is two tables: ``references``, one row per document and distinct line key,
 and ``filters``, one cuckoo filter per shard of the key space. A filter answers "may this line
 have been seen before?" from about two bytes a line, so only lines that may repeat are counted
-exactly; a false alarm costs a lookup and never changes a result. Cuckoo filters can forget:
+exactly; a false alarm costs a lookup and never changes a result. Every distinct line has a
+fingerprint of its own, also where another line has the same one. Cuckoo filters can forget:
 removing a document deletes its references and the lines that nobody else holds, so a line that
 it owned returns in another document.
 """
@@ -108,6 +109,7 @@ class LineIndex:
 
 _REFERENCE = pa.schema([("doc_id", pa.int64()), ("key", pa.binary())])
 _SHARD = pa.schema([("shard", pa.int64()), ("key", pa.binary()), ("filter", pa.binary())])
+_UPDATED = pa.schema([*_SHARD, ("doubtful", pa.bool_())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
 
@@ -148,48 +150,62 @@ def _distinct_keys(shards: int):
     return lambda batches: to_batches(rows(batches), _SHARD, 20_000)
 
 
-def _update_filters(forget: bool):
-    """Stream each shard's filter and then its keys; return the keys that may repeat and the new filter."""
+def _update_filters(forget: bool, all_new: bool):
+    """Stream each shard's filter and then its keys in order; return the keys that may repeat and the new filter.
+
+    With ``all_new`` no key was stored before, so each gets a fingerprint. Otherwise one that the
+    filter seems to know gets none yet and is returned as ``doubtful``.
+    """
 
     def rows(batches):
-        shard, held = None, None
+        shard, held, last = None, None, None
         for batch in batches:
             for at, key, stored in zip(*(batch.column(c).to_pylist() for c in ("shard", "key", "filter")), strict=True):
                 if at != shard:
                     if held:
-                        yield shard, None, held.to_bytes()
-                    shard, held = at, CuckooFilter(LINES_PER_SHARD)
+                        yield shard, None, held.to_bytes(), False
+                    shard, held, last = at, CuckooFilter(LINES_PER_SHARD), None
                 if stored is not None:
                     held = CuckooFilter.from_bytes(stored)
+                    continue
+                if key == last:
+                    if not forget:
+                        yield shard, key, None, False
                 elif forget:
                     held.discard(key)
-                elif key in held:
-                    yield shard, key, None
+                elif not all_new and key in held:
+                    yield shard, key, None, True
                 else:
                     held.add(key)
+                last = key
         if held:
-            yield shard, None, held.to_bytes()
+            yield shard, None, held.to_bytes(), False
 
-    return lambda batches: to_batches(rows(batches), _SHARD, 20_000)
+    return lambda batches: to_batches(rows(batches), _UPDATED, 20_000)
 
 
-def _sharded(keys: DataFrame, filters: DataFrame | None, forget: bool) -> DataFrame:
+def _sharded(keys: DataFrame, filters: DataFrame | None, forget: bool = False, all_new: bool = False) -> DataFrame:
     rows = keys if filters is None else keys.unionByName(filters.withColumn("key", F.lit(None).cast("binary")))
     dealt = rows.repartition(shuffle_partitions(keys.sparkSession), "shard")
-    ordered = dealt.sortWithinPartitions("shard", F.col("filter").isNull())
-    return freeze(ordered.mapInArrow(_update_filters(forget), ddl(_SHARD)), "filters")
+    ordered = dealt.sortWithinPartitions("shard", F.col("filter").isNull(), "key")
+    return freeze(ordered.mapInArrow(_update_filters(forget, all_new), ddl(_UPDATED)), "filters")
+
+
+def _filters(after: DataFrame) -> DataFrame:
+    return after.where("filter is not null").select("shard", "filter")
 
 
 def add_documents(docs: DataFrame, index: LineIndex | None = None) -> tuple[LineIndex, DataFrame]:
     """The index with ``docs`` added, and the keys (``key``) of ``docs`` that may occur in another document."""
     new = freeze(line_references(docs), "references")
     shards = index.shards if index else 1 + new.count() // LINES_PER_SHARD
-    after = _sharded(new.mapInArrow(_distinct_keys(shards), ddl(_SHARD)), index and index.filters, forget=False)
-    references = index.references.unionByName(new) if index else new
-    return (
-        LineIndex(references, after.where("filter is not null").select("shard", "filter"), shards),
-        freeze(after.where("key is not null").select("key").distinct(), "candidates"),
-    )
+    after = _sharded(new.mapInArrow(_distinct_keys(shards), ddl(_SHARD)), index and index.filters, all_new=index is None)
+    candidates = freeze(after.where("key is not null").select("key").distinct(), "candidates")
+    if index is None:
+        return LineIndex(new, _filters(after), shards), candidates
+    # False alarms: lines that no document held before get their fingerprint too.
+    unheld = after.where("doubtful").select("shard", "key", "filter").join(index.references, "key", "left_anti")
+    return LineIndex(index.references.unionByName(new), _filters(_sharded(unheld, _filters(after), all_new=True)), shards), candidates
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -198,7 +214,7 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     gone = index.references.join(doc_ids, "doc_id", "left_semi").select("key").distinct()
     unheld = gone.join(left, "key", "left_anti")
     after = _sharded(unheld.mapInArrow(_distinct_keys(index.shards), ddl(_SHARD)), index.filters, forget=True)
-    return LineIndex(freeze(left, "references"), after.where("filter is not null").select("shard", "filter"), index.shards)
+    return LineIndex(freeze(left, "references"), _filters(after), index.shards)
 
 
 def repeated_lines(index: LineIndex, candidates: DataFrame) -> DataFrame:

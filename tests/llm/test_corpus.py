@@ -103,6 +103,22 @@ def test_removed_document_gives_its_lines_back(spark):
     assert candidates.count() == 1  # the shared line; "first own line" was forgotten
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_lines_with_one_fingerprint_are_forgotten_one_by_one(spark, together):
+    seen = {}
+    for k in range(1_000_000):
+        other = seen.setdefault(line_dedup.line_key(f"made-up line {k}")[:4], k)
+        if other != k:
+            break
+    docs = documents(spark, [f"made-up line {other}", f"made-up line {k}", f"made-up line {k}"])
+    index, _ = line_dedup.add_documents(docs.where("doc_id < 2" if together else "doc_id = 0"))
+    if not together:
+        index, _ = line_dedup.add_documents(docs.where("doc_id = 1"), index)
+    index = line_dedup.remove_documents(index, docs.where("doc_id = 0").select("doc_id"))
+    index, candidates = line_dedup.add_documents(docs.where("doc_id = 2"), index)
+    assert [r.doc_id for r in line_dedup.repeated_lines(index, candidates).collect()] == [2]
+
+
 def test_cuckoo_filter_never_misses():
     keys = [hashlib.blake2b(str(k).encode(), digest_size=16).digest() for k in range(3000)]
     held = line_dedup.CuckooFilter(500)
