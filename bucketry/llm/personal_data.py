@@ -151,18 +151,20 @@ def _propose(batches):
 def _judge(candidates: DataFrame) -> DataFrame | None:
     """The open candidates that the boosted trees accept; None if there is nothing to learn from.
 
-    At most about ``MAX_EXAMPLES`` labelled candidates are learned from, taken by a hash.
+    At most about ``MAX_EXAMPLES`` labelled candidates are learned from, taken by a hash; all others
+    calibrate the thresholds.
     """
     known = candidates.where("label >= 0").withColumn("order", F.pmod(F.xxhash64("doc_id", "start", "end", "label"), F.lit(1 << 20)))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < 20:
         return None
-    share = min(1.0, MAX_EXAMPLES / sum(counts.values()))
-    examples = freeze(known.where(F.col("order") < int(share * (1 << 20))).select("kind", "order", "label", "vector"), "examples")
+    # A quarter at least is left for calibration.
+    learned = F.col("order") < int(min(0.75, MAX_EXAMPLES / sum(counts.values())) * (1 << 20))
+    examples = freeze(known.where(learned).select("label", "vector"), "examples")
     trees = GBTClassifier(labelCol="label", featuresCol="vector", maxIter=12, maxDepth=3, seed=5)
-    model = trees.fit(examples.where("order % 4 > 0").repartition(4))
+    model = trees.fit(examples.repartition(4))
     probability = F.element_at(vector_to_array("probability"), 2).alias("probability")
-    unseen = model.transform(examples.where("order % 4 = 0")).select("kind", "label", probability)
+    unseen = model.transform(known.where(~learned)).select("kind", "label", probability)
     # Calibration: per kind, the lowest twentieth from which on the unseen candidates are right often enough.
     step = F.floor(F.col("probability") * 20)
     table = unseen.groupBy("kind", step.alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()

@@ -253,6 +253,18 @@ def test_personal_data_is_redacted(spark):
     ]
 
 
+def test_rare_kind_of_personal_data_gets_a_threshold(spark, monkeypatch):
+    # Made-up addresses and numbers: few e-mail addresses among many IP addresses.
+    monkeypatch.setattr(personal_data, "MAX_EXAMPLES", 1000)
+    rng = random.Random(4)
+    ip = lambda most: ".".join(str(rng.randint(1, most)) for _ in range(3)) + f".{rng.randint(most - 200, most)}"
+    texts = [f"host {ip(255)} then {ip(999)} " * 10 for _ in range(400)]
+    texts += [f"mail {prose(k, 1)}@{prose(k + 1, 1)}.example.com now" for k in range(60)]
+    texts += [f"mail {prose(k, 1)} at {prose(k + 1, 1)} dot example dot com now" for k in range(100, 120)]
+    found = personal_data.find_personal_data(documents(spark, texts)).where("doc_id >= 460").collect()
+    assert len(found) == 20 and all([s.kind for s in r.added] == [0] for r in found)
+
+
 def test_longer_license_name_wins(spark):
     text = "Licensed under the GNU Lesser General Public License, version 3. Also CC BY 4.0; mit dem Hund."
     row = licenses.scan_licenses(documents(spark, [text, None])).orderBy("doc_id").first()
