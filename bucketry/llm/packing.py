@@ -2,10 +2,11 @@
 
 Only the histogram of piece lengths reaches the driver: at most ``capacity`` numbers, whatever the
 size of the corpus. A configuration is a multiset of lengths that fits into one sequence. The
-program asks for the fewest sequences that cover the histogram; multiplicative weights solve it,
-with a knapsack over the current prices proposing configurations, and the solution is rounded
-down. What rounding leaves over is placed best-fit, longest first. Spark then numbers the pieces
-of each length and looks up the place of each number.
+program asks for the fewest sequences that cover the histogram. A greedy fill often needs hardly more
+sequences than all tokens together would; then it is kept. Otherwise multiplicative weights
+solve the program, with a knapsack over the current prices proposing configurations, and the
+better result counts. Solutions are rounded down, and what that leaves over is placed best-fit,
+longest first. Spark then numbers the pieces of each length and looks up the place of each number.
 """
 
 from __future__ import annotations
@@ -85,8 +86,8 @@ def best_configuration(prices: np.ndarray) -> Counter:
     return chosen
 
 
-def solve_configurations(histogram: dict[int, int], capacity: int, rate: float = 0.05, steps: int = 1500) -> list[tuple[Counter, float]]:
-    """Configurations with the (fractional) number of sequences that use them.
+def fill_configurations(histogram: dict[int, int], capacity: int, rate: float = 0.05, steps: int = 1500) -> list[tuple[Counter, float]]:
+    """A greedy cover: configurations with the (fractional) number of sequences that use them.
 
     Prices start a little steeper than proportional to length, so that of two full sequences the
     one with longer pieces is worth more and short pieces are left to fill gaps. The most valuable
@@ -113,11 +114,47 @@ def solve_configurations(histogram: dict[int, int], capacity: int, rate: float =
     return used
 
 
+def solve_configurations(histogram: dict[int, int], capacity: int, rate: float = 0.5, most_steps: int = 1500) -> list[tuple[Counter, float]]:
+    """The configuration program by multiplicative weights: like ``fill_configurations``, most used first.
+
+    Every step uses the most valuable configuration a little, until its scarcest length is covered
+    by a tenth more. Weights fall exponentially with the covered share, also beyond full cover, so
+    lengths that are hard to cover set the prices. The sum is scaled until it covers everything.
+    """
+    demand = np.zeros(capacity + 1)
+    for length, count in histogram.items():
+        demand[length] = count
+    sold = demand > 0
+    share, used = np.zeros(capacity + 1), Counter()
+    for _ in range(min(most_steps, 100 * len(histogram))):
+        weights = np.exp(-rate * (share - share[sold].min()))
+        chosen = best_configuration(np.where(sold, np.maximum(weights, 1e-200) / np.maximum(demand, 1), 0))
+        times = min(demand[k] / n for k, n in chosen.items()) / 10
+        used[tuple(sorted(chosen.items()))] += times
+        for k, n in chosen.items():
+            share[k] += n * times / demand[k]
+    least = share[sold].min()
+    return [(Counter(dict(c)), times / least) for c, times in used.most_common()] if least else []
+
+
 def pack_histogram(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list[int], int]]:
     """``(lengths, times)``: the contents of sequences that hold exactly the pieces of the histogram."""
-    left = Counter({k: n for k, n in histogram.items() if n})
+    histogram = {k: n for k, n in histogram.items() if n}
+    if not histogram:
+        return []
+    count = lambda packed: sum(times for _, times in packed)
+    filled = _round(fill_configurations(histogram, capacity), histogram, capacity)
+    # Within a thousandth of what all tokens together need, the weights would not come closer.
+    if count(filled) <= 1.001 * -(-sum(k * n for k, n in histogram.items()) // capacity):
+        return filled
+    return min(filled, _round([], histogram, capacity), _round(solve_configurations(histogram, capacity), histogram, capacity), key=count)
+
+
+def _round(solution: list[tuple[Counter, float]], histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """Whole sequences of a fractional solution, and the remaining pieces best-fit."""
+    left = Counter(histogram)
     packed: list[tuple[list[int], int]] = []
-    for chosen, times in solve_configurations(left, capacity) if left else ():
+    for chosen, times in solution:
         whole = min(int(times + 1e-6), *(left[k] // n for k, n in chosen.items()))
         if whole:
             packed.append((sorted(chosen.elements(), reverse=True), whole))

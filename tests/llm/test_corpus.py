@@ -204,6 +204,16 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert got == {"a": 30, "b": round(980 * 2 / 3, 6), None: round(980 / 3, 6)}
 
 
+@pytest.mark.parametrize("n", [1, 25, 100_000])
+def test_packing_finds_the_optimum_of_two_lengths(n):
+    packed = packing.pack_histogram({700: 4 * n, 256: 4 * n})
+    held = Counter()
+    for lengths, times in packed:
+        assert sum(lengths) <= 1024
+        held.update({k: c * times for k, c in Counter(lengths).items()})
+    assert held == {700: 4 * n, 256: 4 * n} and sum(times for _, times in packed) == 4 * n
+
+
 def test_packed_ids_round_trip(spark):
     from tokenizers import Tokenizer
 
