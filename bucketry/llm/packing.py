@@ -11,12 +11,9 @@ longest first. Spark then numbers the pieces of each length and looks up the pla
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketry.llm.batches import ddl, texts, to_batches
+from bucketry.llm.tokens import default_tokenizer, document_ids
 from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
 CAPACITY = 1024
-END_OF_DOCUMENT = 2
 RANKED_TOGETHER = 100_000
 
 _PIECES = pa.schema(
@@ -36,31 +33,11 @@ _PIECES = pa.schema(
 )
 
 
-@lru_cache(maxsize=2)
-def byte_level_encoder(path: str):
-    """A byte-level BPE tokenizer file as a fast encoder that gives the same ids.
-
-    In such a file a token's id is its merge rank. Bytes are written as characters: printable ones
-    as themselves, the others, in order, as the characters from code point 256 on.
-    """
-    import tiktoken
-
-    with open(path, encoding="utf-8") as file:
-        stated = json.load(file)
-    special = {t["content"]: t["id"] for t in stated["added_tokens"]}
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(shown))}
-    ranks = {bytes(byte_of[c] for c in token): rank for token, rank in stated["model"]["vocab"].items() if token not in special}
-    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding(os.path.basename(path), pat_str=words, mergeable_ranks=ranks, special_tokens=special)
-
-
 def _pieces(tokenizer: str, capacity: int):
     def rows(batches):
-        encoder = byte_level_encoder(tokenizer)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = document_ids(text, tokenizer)
                 # A long document is cut from its end, so that only its first piece can be short.
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -238,11 +215,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     return placed.select(*pieces.columns, (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset").unionByName(full)
 
 
-def default_tokenizer() -> str:
-    """The 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of the ``documents`` table in sequences of 1024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
