@@ -2,12 +2,13 @@
 
 import gzip
 import os
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pytest
 
-from bucketry.sources import storage
+from bucketry.sources import clients, storage
 
 
 class FakeCloud(storage.Bucket):
@@ -19,6 +20,9 @@ class FakeCloud(storage.Bucket):
     def client(self):
         return pafs.LocalFileSystem()
 
+    def service(self):
+        return None
+
 
 @pytest.fixture()
 def buckets(scratch_dir):
@@ -62,7 +66,7 @@ def test_copy_that_would_lose_metadata_fails(buckets):
 
 
 def test_broken_read_leaves_no_object(buckets):
-    writer = storage._CloudWriter(FakeCloud(buckets[1]))
+    writer = storage._ArrowStore(FakeCloud(buckets[1]))
 
     def broken():
         yield b"first part"
@@ -73,6 +77,153 @@ def test_broken_read_leaves_no_object(buckets):
     assert os.listdir(writer.bucket.root) == []
 
 
+def test_failed_overwrite_leaves_the_old_object(buckets):
+    origin, dest = FakeCloud(buckets[0], has_metadata=False), FakeCloud(buckets[1], options=(("endpoint_override", "elsewhere"),))
+    _put(dest, "k", b"the old bytes")
+    _put(origin, "k", b"new")
+
+    def broken():
+        yield b"first part"
+        raise OSError("connection lost")  # made up for the test
+
+    store = storage._ArrowStore(dest)
+    with pytest.raises(OSError):
+        store.put("k", broken(), None)
+    assert [r["status"] for r in _rows(storage._copier(FakeCloud(buckets[0]), dest)(_keys("k")))] == ["failed"]
+    assert os.listdir(dest.root) == ["k"] and open(f"{dest.root}/k", "rb").read() == b"the old bytes"
+    with pytest.raises(FileExistsError):
+        store.put("k", [b"new"], None, replace=False)
+    assert [r["status"] for r in _rows(storage._copier(origin, dest)(_keys("k")))] == ["done"]
+    assert open(f"{dest.root}/k", "rb").read() == b"new"
+
+
+class FakeS3:
+    """The requests of an S3 client that the library makes, answered from a dictionary."""
+
+    def __init__(self, objects=()):
+        self.objects, self.uploads = dict(objects), {}
+
+    def _found(self, key):
+        if key not in self.objects:
+            error = OSError("no such key")
+            error.response = {"Error": {"Code": "NoSuchKey"}}
+            raise error
+        return self.objects[key]
+
+    def get_object(self, Bucket, Key, Range=None):
+        data, metadata = self._found(Key)
+        if Range:
+            first, last = Range.removeprefix("bytes=").split("-")
+            data = data[int(first) : int(last) + 1 if last else None]
+        body = type("Body", (), {"iter_chunks": lambda _, size: (data[i : i + size] for i in range(0, len(data), size))})()
+        return {"ContentLength": len(data), "Metadata": dict(metadata), "Body": body}
+
+    def head_object(self, Bucket, Key):
+        data, metadata = self._found(Key)
+        return {"ContentLength": len(data), "Metadata": dict(metadata)}
+
+    def put_object(self, Bucket, Key, Body, Metadata, IfNoneMatch=None):
+        if IfNoneMatch and Key in self.objects:
+            raise OSError("PreconditionFailed")
+        self.objects[Key] = (Body, Metadata)
+
+    def create_multipart_upload(self, Bucket, Key, Metadata):
+        self.uploads[str(len(self.uploads))] = ({}, Metadata)
+        return {"UploadId": str(len(self.uploads) - 1)}
+
+    def upload_part(self, Bucket, Key, UploadId, PartNumber, Body):
+        self.uploads[UploadId][0][PartNumber] = Body
+        return {"ETag": f"tag{PartNumber}"}
+
+    def upload_part_copy(self, Bucket, Key, CopySource, UploadId, PartNumber, CopySourceRange):
+        first, last = CopySourceRange.removeprefix("bytes=").split("-")
+        data = self.objects[CopySource["Key"]][0][int(first) : int(last) + 1]
+        return {"CopyPartResult": self.upload_part(Bucket, Key, UploadId, PartNumber, data)}
+
+    def complete_multipart_upload(self, Bucket, Key, UploadId, MultipartUpload, IfNoneMatch=None):
+        parts, metadata = self.uploads.pop(UploadId)
+        assert MultipartUpload["Parts"] == [{"PartNumber": n, "ETag": f"tag{n}"} for n in sorted(parts)]
+        self.put_object(Bucket, Key, b"".join(parts[n] for n in sorted(parts)), metadata, IfNoneMatch)
+
+    def abort_multipart_upload(self, Bucket, Key, UploadId):
+        del self.uploads[UploadId]
+
+    def copy_object(self, Bucket, Key, CopySource):
+        self.objects[Key] = self._found(CopySource["Key"])
+
+    def delete_object(self, Bucket, Key):
+        self.objects.pop(Key, None)
+
+    def list_objects_v2(self, Bucket, Prefix, MaxKeys, StartAfter):
+        keys = sorted(k for k in self.objects if k.startswith(Prefix) and k > StartAfter)[:7]
+        return {"Contents": [{"Key": k, "Size": len(self.objects[k][0])} for k in keys]} if keys else {}
+
+
+@dataclass(frozen=True)
+class FakeS3Bucket(storage.Bucket):
+    s3: FakeS3 = None
+
+    def service(self):
+        return clients.S3Store(self.s3, self.root)
+
+
+def _s3(name, objects=()):
+    return FakeS3Bucket(f"s3://{name}", (("endpoint_override", name),), s3=FakeS3(objects))
+
+
+def test_metadata_survives_a_copy_between_endpoints():
+    objects = {"folder/a b": (b"1", {"owner": "x"}), "folder/empty.gz": (b"", {}), "folder/long": (b"0123456789" * 2_000_000, {"n": "2"})}
+    origin, dest = _s3("here/folder", objects), _s3("there/folder", {"folder/a b": (b"old", {})})
+    ledger = _rows(storage._copier(origin, dest)(_keys("a b", "empty.gz", "long", "gone")))
+    assert [(r["status"], r["bytes"]) for r in ledger] == [("done", 1), ("done", 0), ("done", 20_000_000), ("failed", None)]
+    assert dest.s3.objects == objects and not dest.s3.uploads
+    read = {r["key"]: (r["content"], dict(r["metadata"])) for r in _rows(storage._reader(dest)(_keys("a b", "empty.gz", "gone")))}
+    assert read == {"a b": (b"1", {"owner": "x"}), "empty.gz": (b"", {})}
+
+
+def test_broken_upload_leaves_the_old_object_and_no_parts():
+    store = _s3("b", {"k": (b"old", {"a": "b"})}).service()
+
+    def broken():
+        yield b"x" * (9 << 20)
+        raise OSError("connection lost")  # made up for the test
+
+    with pytest.raises(OSError):
+        store.put("k", broken(), {})
+    assert store.client.objects == {"k": (b"old", {"a": "b"})} and not store.client.uploads
+
+
+def test_large_objects_are_copied_within_a_service_in_parts(monkeypatch):
+    monkeypatch.setattr(clients, "COPY_AT_ONCE", 4)
+    fake = FakeS3({"k": (b"0123456789", {"a": "b"})})
+    here, there = clients.S3Store(fake, "one"), clients.S3Store(fake, "two/copy")
+    assert there.copy_within("k", here) == 10
+    assert fake.objects["copy/k"] == (b"0123456789", {"a": "b"})
+
+
+def test_flat_bucket_is_listed_by_key_ranges(spark):
+    keys = {f"ingest/2026/10/{k:05d}" for k in range(400)} | {"", "é/1", "日本", " blank", "i", "in", "~z", "ingest/2026/10/00300/x", "Z" * 900} - {""}
+    bucket = _s3("flat", {k: (b"12", {}) for k in keys})
+    for pages in (2, 200):
+        rows = storage.list_key_ranges(spark, bucket, pages=pages).collect()
+        assert sorted(r.key for r in rows) == sorted(keys) and {r.size for r in rows} == {2}
+    assert {r.key for r in storage.list_objects(spark, bucket, "letters").collect()} == {k for k in keys if k[:2].isascii() and k[:2].isalpha() and len(k) > 1}
+
+
+def test_hashed_bucket_holds_any_key(spark, scratch_dir):
+    rows = [("a//b", b"1", {"é": " x "}), ("../up", b"", None), ("/abs", b"2", {}), ("a", b"3", {}), ("a/b", b"4", {}), ("x" * 800, b"5", {}), ("日本.gz", b"6", {})]
+    schema = "key string, content binary, metadata map<string,string>"
+    first, second = (storage.create_local_bucket(f"{scratch_dir}/{n}", any_key=True) for n in ("one", "two"))
+    ledger = storage.write_objects(spark.createDataFrame(rows, schema), first).collect()
+    assert {r.status for r in ledger} == {"done"}
+    assert {r.status for r in storage.copy_objects(storage.list_objects(spark, first, None), first, second).collect()} == {"done"}
+    listed = storage.list_objects(spark, second, None, frozen=True)
+    assert {(r.key, r.size) for r in listed.collect()} == {(k, len(c)) for k, c, _ in rows}
+    assert {r.key: (bytes(r.content), r.metadata) for r in storage.read_objects(listed, second).collect()} == {k: (c, m or {}) for k, c, m in rows}
+    storage.delete_objects(listed.where("size = 1"), second).collect()
+    assert [r.key for r in storage.list_objects(spark, second, None).collect()] == ["../up"]
+
+
 def test_one_name_at_two_endpoints_is_two_buckets():
     here, there = storage.Bucket("s3://data"), storage.Bucket("s3://data", (("endpoint_override", "elsewhere"),))
     assert not here.contains(there) and here.contains(storage.Bucket("s3://data/part"))
