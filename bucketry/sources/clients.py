@@ -4,7 +4,7 @@ They use the services' own packages (``boto3``, ``azure-storage-blob``) where th
 Both publish an object in one step: a put or a multi-part upload that breaks off leaves the object that
 was there before, and its metadata appears with its content.
 
-All stores share these verbs: ``get`` (size, metadata and content of a key), ``put``, ``copy_within``
+All stores share these verbs: ``head`` (size and metadata of a key), ``get`` (the content too), ``put``, ``copy_within``
 (a copy made by the service), ``delete``, and ``start``, ``put_part``, ``finish`` and ``abandon`` for
 objects that several tasks write in parts.
 """
@@ -55,9 +55,11 @@ class S3Store:
                 raise FileNotFoundError(request["Key"]) from exc
             raise
 
+    def head(self, key: str) -> tuple[int, dict]:
+        found = self._ask(self.client.head_object, **self._of(key))
+        return found["ContentLength"], found["Metadata"]
+
     def get(self, key: str, start: int = 0, length: int | None = None) -> tuple[int, dict, Iterator[bytes]]:
-        if length == 0:
-            return 0, {}, iter(())
         wanted = {} if length is None and not start else {"Range": f"bytes={start}-{'' if length is None else start + length - 1}"}
         found = self._ask(self.client.get_object, **self._of(key), **wanted)
         return found["ContentLength"], found["Metadata"], found["Body"].iter_chunks(CHUNK)
@@ -143,9 +145,11 @@ class AzureStore:
                 raise FileNotFoundError(key) from exc
             raise
 
+    def head(self, key: str) -> tuple[int, dict]:
+        found = self._ask(self._blob(key).get_blob_properties, key)
+        return found.size, dict(found.metadata or {})
+
     def get(self, key: str, start: int = 0, length: int | None = None) -> tuple[int, dict, Iterator[bytes]]:
-        if length == 0:
-            return 0, {}, iter(())
         wanted = {"offset": start, "length": length} if start or length is not None else {}
         found = self._ask(self._blob(key).download_blob, key, **wanted)
         return found.size, dict(found.properties.metadata or {}), found.chunks()
