@@ -8,6 +8,7 @@ has the same bytes.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +42,49 @@ def payload(size: int) -> Column:
     return F.concat(body, crc_trailer(body))
 
 
+class Payload:
+    """One fill object's bytes for writers on executors, in chunks that share one buffer."""
+
+    def __init__(self, size: int, chunk: int = 8 << 20):
+        self.length = check_size(size) - MIN_SIZE
+        self.chunk = chunk - chunk % 256 or 256
+        self.buffer = memoryview(bytes(range(256)) * (min(self.chunk, self.length + 255) // 256))
+        crc = 0
+        for part in self._body():
+            crc = zlib.crc32(part, crc)
+        self.trailer = crc.to_bytes(4, "big")
+
+    def _body(self) -> Iterator[memoryview]:
+        for start in range(0, self.length, self.chunk):
+            yield self.buffer[: self.length - start]
+
+    def chunks(self) -> Iterator[bytes]:
+        yield from self._body()
+        yield self.trailer
+
+
 def payload_bytes(size: int) -> bytes:
-    """The same bytes built in Python, for writers that stream objects on executors."""
-    check_size(size)
-    n = size - MIN_SIZE
-    body = (bytes(range(256)) * (n // 256 + 1))[:n]
-    return body + zlib.crc32(body).to_bytes(4, "big")
+    """All bytes of one fill object, for objects that fit into memory."""
+    return b"".join(Payload(size).chunks())
+
+
+def verify_chunks(chunks: Iterable[bytes]) -> dict:
+    """Size, stored and computed CRC and whether the pattern holds, of content that streams by."""
+    size, crc, held, pattern = 0, 0, b"", True
+    periods = memoryview(bytes(range(256)))
+    for chunk in chunks:
+        data = held + chunk  # the last four bytes may be the trailer
+        body, held = data[:-MIN_SIZE], data[-MIN_SIZE:]
+        if pattern and body:
+            first = size % 256
+            if len(periods) < first + len(body):
+                periods = memoryview(bytes(range(256)) * ((first + len(body)) // 256 + 1))
+            pattern = periods[first : first + len(body)] == body
+        crc = zlib.crc32(body, crc)
+        size += len(body)
+    size += len(held)
+    whole = size >= MIN_SIZE
+    return {"size": size, "stored_crc": int.from_bytes(held, "big") if whole else None, "computed_crc": crc if whole else None, "pattern_ok": pattern}
 
 
 def stored_crc(content: Column) -> Column:
@@ -62,9 +100,11 @@ def computed_crc(content: Column) -> Column:
 
 
 def pattern_ok(content: Column) -> Column:
-    """Every byte before the trailer equals its position mod 256 (true when there is no such byte)."""
-    n = F.octet_length(content)
-    body_len = F.greatest(n - MIN_SIZE, F.lit(0))
-    return F.when(body_len == 0, F.lit(True)).otherwise(
-        F.substring(content, 1, body_len) == pattern_bytes(body_len)
-    )
+    """Every byte before the trailer equals its position mod 256 (true when there is no such byte).
+
+    That holds if the first 256 bytes do and each later byte repeats the one 256 places before it.
+    """
+    body_len = F.greatest(F.octet_length(content) - MIN_SIZE, F.lit(0))
+    first, later = F.least(body_len, F.lit(256)), F.greatest(body_len - 256, F.lit(0))
+    begins = F.substring(content, F.lit(1), first) == F.substring(F.unhex(F.lit(PATTERN_HEX)), F.lit(1), first)
+    return begins & (F.substring(content, F.lit(1), later) == F.substring(content, F.lit(257), later))

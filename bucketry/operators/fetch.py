@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from ..sources import estate
 
-# Wanted-key sets up to this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_ROWS = 1_000_000
+# Wanted keys of up to this many bytes are broadcast; more use a shuffle join.
+BROADCAST_BYTES = 64 << 20
 
 
-def semi_join_checked(big: DataFrame, wanted: DataFrame, on: list[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def semi_join_checked(big: DataFrame, wanted: DataFrame, on: list[str], max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``big`` rows whose ``on`` columns occur in ``wanted``.
 
-    ``wanted`` is counted first and broadcast only when it is proven small, so the rows of ``big``
-    (which may carry content) stay in their scan tasks; beyond that bound it is a shuffle join.
+    ``wanted`` (strings) is measured first and broadcast only when it is proven small, so the rows of
+    ``big`` (which may carry content) stay in their scan tasks; beyond that bound it is a shuffle join.
     """
     keys = wanted.select(*on).distinct()
-    if keys.count() <= max_rows:
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) + F.lit(16) for name in on), F.lit(0).cast("bigint"))
+    if (keys.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
         keys = F.broadcast(keys)
     return big.join(keys, on, "left_semi")
 

@@ -30,7 +30,7 @@ def test_checked_semi_join_uses_both_strategies(spark, sf001):
     objects = spark.read.parquet(f"{sf001}/objects.parquet")
     wanted = spark.read.parquet(f"{sf001}/transfer_log.parquet").select("bucket", "key")
     small = fetch.semi_join_checked(objects, wanted, ["bucket", "key"])
-    large = fetch.semi_join_checked(objects, wanted, ["bucket", "key"], max_rows=0)
+    large = fetch.semi_join_checked(objects, wanted, ["bucket", "key"], max_bytes=0)
     plan_small = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan_small or "BroadcastExchange" in plan_small
     assert sorted(r.key for r in small.select("key").collect()) == sorted(r.key for r in large.select("key").collect())
