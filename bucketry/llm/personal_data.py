@@ -12,6 +12,8 @@ threshold calibrated on candidates that the trees have not seen.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -27,14 +29,16 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_EXAMPLES = 20_000
 PRECISION = 0.98
 
+# The parts of an address around its "@"; the first is matched in the reversed text.
+_MAILBOX, _DOMAIN = re.compile("[A-Za-z0-9._%+-]*"), re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# Numbers are only tried from their first digit on, so that a long one is read once.
 _STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _LOOSE = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:@|\(at\)|\[at\]| at ) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[\w-]+)+"),
+    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|\(at\)|\[at\]| at ) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[\w-]+)+"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,4}(?:[.,] ?[0-9]{1,4}){3}(?![\w.]*\w)"),
     "card": re.compile(r"(?<!\w)[0-9]{4}(?:[ ./_-]{0,3}[0-9]{2,6}){2,4}(?!\w)"),
     "phone": re.compile(r"(?<!\w)(?:\+|00)?\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){1,4}(?!\w)"),
@@ -53,18 +57,31 @@ def passes_luhn(digits: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     digits = "".join(_DIGIT.findall(found))
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in found.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def _addresses(text: str):
+    """Start and end of every mail address, leftmost first, found from its "@" outwards."""
+    turned, end, at = text[::-1], 0, text.find("@")
+    while at >= 0:
+        back = len(text) - at
+        start = at + back - _MAILBOX.match(turned, back, len(text) - end).end()
+        domain = _DOMAIN.match(text, at + 1)
+        if domain and start < at:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(at + 1, end))
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of what the strict patterns find, in order."""
-    found = []
+    found = [(start, KINDS.index("email"), end) for start, end in _addresses(text)] if "@" in text else []
     digits = _DIGIT.search(text) is not None
     for number, kind in enumerate(KINDS):
-        if ("@" in text) if kind == "email" else digits and (kind != "phone" or "+" in text):
+        if kind in _STRICT and digits and (kind != "phone" or "+" in text):
             found += [(m.start(), number, m.end()) for m in _STRICT[kind].finditer(text) if _valid(kind, m[0])]
     return sorted(found)
 
@@ -132,6 +149,7 @@ def _propose(batches):
             strict = strict_spans(text)
             around = lambda a, b: (text[max(0, a - 30) : a], text[b : b + 5])
             spans, rows, labels = [], [], []
+            starts, reach = [s for s, _, _ in strict], list(accumulate((e for _, _, e in strict), max))
             for start, kind, end in strict:
                 for form in (text[start:end], _rewritten(KINDS[kind], text[start:end])):
                     spans.append((start, kind, end))
@@ -141,7 +159,8 @@ def _propose(batches):
                 if kind != "email" and not _DIGIT.search(text) or kind == "email" and not re.search(r"@|[(\[ ]at[)\] ]", text):
                     continue
                 for m in _LOOSE[kind].finditer(text):
-                    if not any(a < m.end() and m.start() < b for a, _, b in strict):
+                    earlier = bisect_left(starts, m.end())
+                    if not earlier or reach[earlier - 1] <= m.start():
                         spans.append((m.start(), number, m.end()))
                         rows.append(features(kind, m[0], *around(m.start(), m.end())))
                         labels.append(0.0 if _refuted(kind, m[0]) else -1.0)
@@ -189,7 +208,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Positions count characters from 0, ``end`` excluded; ``kind`` is a place in ``KINDS``.
     ``strict`` holds what the strict patterns find, leftmost and not overlapping within a kind;
     ``added`` what the trees accept besides, never overlapping a strict span. Null and empty texts
-    have neither. Rows without a ``doc_id`` get strict spans only; repeated rows share theirs.
+    have neither. Where the corpus holds fewer than 20 examples or counter-examples, nothing is added. Rows without a ``doc_id`` get strict spans only; repeated rows share theirs.
     """
     found = freeze(docs.select("doc_id", "text").mapInArrow(lambda b: to_batches(_propose(b), _FOUND), ddl(_FOUND)), "spans")
     triple = lambda name: F.expr(
