@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bucketry.llm.batches import ddl, pieces, texts, to_batches
 from bucketry.llm.tokens import default_tokenizer, document_ids
-from bucketry.session import freeze, scratch_path
+from bucketry.session import scratch_path
 from bucketry.sources.estate import read_table
 
 # Selector k says that COUNTS[k] ids of WIDTHS[k] bits fill a word.
@@ -36,11 +36,10 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 ESCAPE = 15
 BLOCK_WORDS = 1024
-IDS_PER_FILE = 1 << 24
+TEXT_PER_FILE = 32 << 20
 DECODED_AT_ONCE = 1 << 20
 MAGIC = b"S8BIDS01"
 
-_CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary())])
 _FILE = pa.schema([("part", pa.int64()), ("file", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())])
 _DECODED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
@@ -103,26 +102,12 @@ def unpack_ids(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-def _encode(tokenizer: str):
-    def rows(batches):
-        for batch in batches:
-            for piece in pieces(batch, 1 << 20):
-                encoded = [document_ids(text, tokenizer) for text in texts(piece)]
-                lengths = np.array([len(ids) for ids in encoded])
-                words, sizes = pack_ids(np.concatenate(encoded), lengths)
-                parts = np.split(words, np.cumsum(sizes)[:-1])
-                for doc_id, n, part in zip(piece.column("doc_id").to_pylist(), lengths.tolist(), parts, strict=True):
-                    yield doc_id, n, part.astype("<u8").tobytes()
-
-    return lambda batches: to_batches(rows(batches), _CODED)
-
-
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(re.sub("^(file:)?/(?!/)", "file:///", path))
 
 
-def _write_file(folder: str):
-    """Write the documents of a task into one file, which appears whole or not at all."""
+def _write_file(folder: str, tokenizer: str):
+    """Encode the documents of a task into one file, which appears whole or not at all."""
 
     def write(batches):
         part = TaskContext.get().partitionId()
@@ -131,24 +116,23 @@ def _write_file(folder: str):
         staged = f"{root}/staged-{uuid.uuid4().hex}"
         blocks, doc_ids, lengths, n_ids, n_words = [], [], [], 0, 0
         out = None
-        for batch in batches:
-            if not len(batch):
-                continue
+        for piece in (piece for batch in batches if len(batch) for piece in pieces(batch, 1 << 20)):
             out = out or filesystem.open_output_stream(staged)
-            data = b"".join(batch.column("words").to_pylist())
-            before = n_ids + np.append(0, np.cumsum(ids_per_word(np.frombuffer(data, "<u8"))))
+            encoded = [document_ids(text, tokenizer) for text in texts(piece)]
+            lengths.append(np.array([len(ids) for ids in encoded]))
+            doc_ids.append(piece.column("doc_id"))
+            words, _ = pack_ids(np.concatenate(encoded), lengths[-1])
+            before = n_ids + np.append(0, np.cumsum(ids_per_word(words)))
             blocks.append(before[-n_words % BLOCK_WORDS : -1 : BLOCK_WORDS])
-            doc_ids.append(batch.column("doc_id"))
-            lengths.append(batch.column("n_tokens"))
-            n_ids, n_words = int(before[-1]), n_words + len(data) // 8
-            out.write(data)
+            n_ids, n_words = int(before[-1]), n_words + len(words)
+            out.write(words.astype("<u8").tobytes())
         if out is None:
             return
         ids = pa.chunked_array(doc_ids)
         with out:
             out.write(np.concatenate(blocks).astype("<i8").tobytes())
             out.write(ids.fill_null(0).to_numpy().astype("<i8").tobytes())
-            out.write(pa.chunked_array(lengths).to_numpy().astype("<i8").tobytes())
+            out.write(np.concatenate(lengths).astype("<i8").tobytes())
             out.write(ids.is_valid().to_numpy().astype("u1").tobytes())
             out.write(np.array([len(ids), n_ids, n_words], "<i8").tobytes() + MAGIC)
         filesystem.move(staged, f"{root}/{name}")
@@ -157,23 +141,24 @@ def _write_file(folder: str):
     return write
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, text_per_file: int = TEXT_PER_FILE) -> DataFrame:
     """Write the token ids of all documents below a new ``folder``, in ascending order of ``doc_id``; return the index.
 
     Each text (null: empty) is followed by an end mark. Documents without a ``doc_id`` come first, rows
-    with equal ones stand in a fixed order, and both are dealt to files like all others, of about
-    ``ids_per_file`` ids. ``folder`` is on storage that all machines share.
+    with equal ones stand in a fixed order, and both are dealt to files like all others, each of about
+    ``text_per_file`` bytes of text. ``folder`` is on storage that all machines share. Texts are
+    put in order first, so that each is encoded once, by the task that writes it.
     """
-    coded = freeze(docs.select("doc_id", "text").mapInArrow(_encode(tokenizer), ddl(_CODED)), "token-ids")
+    docs = docs.select("doc_id", "text")
     filesystem, root = _filesystem(folder)
     filesystem.create_dir(root)
-    files = 1 + (coded.agg(F.sum("n_tokens")).first()[0] or 0) // ids_per_file
+    files = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_per_file
     order = ["doc_id", "tie"]
     written = (
-        coded.withColumn("tie", F.xxhash64("words"))
+        docs.withColumn("tie", F.xxhash64("text"))
         .repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_write_file(folder), ddl(_FILE))
+        .mapInArrow(_write_file(folder, tokenizer), ddl(_FILE))
     )
     # One row per file.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -132,8 +132,8 @@ def test_packed_ids_round_trip():
             assert (token_files.unpack_ids(part) == want).all()
 
 
-@pytest.mark.parametrize("ids_per_file", [1 << 24, 5000])
-def test_token_files_round_trip(spark, scratch_dir, ids_per_file):
+@pytest.mark.parametrize("text_per_file", [1 << 25, 100_000])
+def test_token_files_round_trip(spark, scratch_dir, text_per_file):
     from tokenizers import Tokenizer
 
     rng = random.Random(5)
@@ -141,8 +141,8 @@ def test_token_files_round_trip(spark, scratch_dir, ids_per_file):
     rows = [*enumerate([*texts, "", None, " " * 1_200_000 + "a", "word " * 20_000]), (None, "no id"), (7, "again"), (7, "again"), (-3, "x")]
     rng.shuffle(rows)
     folder = f"{scratch_dir}/tokens"
-    index = token_files.write_token_files(frame(spark, rows), default_tokenizer(), folder, ids_per_file)
-    assert index.count() == 1 if ids_per_file > 5000 else index.count() > 5
+    index = token_files.write_token_files(frame(spark, rows), default_tokenizer(), folder, text_per_file)
+    assert index.count() == 1 if text_per_file > 100_000 else index.count() > 5
     got = token_files.read_token_files(spark, folder).orderBy("start").collect()
     assert [r.doc_id for r in got] == sorted((d for d, _ in rows), key=lambda d: -9 if d is None else d)
     encoder = Tokenizer.from_file(default_tokenizer())
