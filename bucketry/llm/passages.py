@@ -26,7 +26,7 @@ from bucketry.llm.shingles import WORD_BYTE, MinHasher, mix, windows, word_hashe
 from bucketry.session import freeze
 from bucketry.sources.estate import read_table
 
-PARAGRAPH = 20
+PARAGRAPH = 16
 REACH = 21
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -36,11 +36,12 @@ BANDS, ROWS = 3, 2
 FEW = 16
 _WITHIN = np.arange(PARAGRAPH - SHINGLE + 1)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that the order of the two words matters
-_TILES = np.arange(0, PARAGRAPH, SHINGLE)
+_TILES = np.minimum(np.arange(0, PARAGRAPH, SHINGLE), PARAGRAPH - SHINGLE)
 # Odd, one for each shingle that covers a paragraph.
 _PLACES = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
-_PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
+_PARAGRAPHS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("content", pa.int64())])
+_BANDED = pa.schema([*_PARAGRAPHS, ("bands", pa.list_(pa.int64()))])
 _MEMBER = ("band", "i", "j", "part", "content")
 _SETS = pa.schema([*((name, pa.int64()) for name in _MEMBER), ("shingles", pa.list_(pa.int32()))])
 _ALIKE = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -69,26 +70,36 @@ def paragraph_starts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.unique(np.append(starts, pairs[moved[:, None] + np.arange(REACH)].argmin(axis=1) + moved))
 
 
-def _paragraphs(batches):
-    """Every paragraph with a hash of its words; the bands only where the task has not just returned them."""
-    hasher = MinHasher(BANDS, ROWS)
-    recent = np.zeros(1 << 20, np.int64)
+def _cut(batches):
+    """``doc_ids, starts, contents, shingles`` of the paragraphs of some documents at a time; a column of shingles for each."""
     for piece in (piece for batch in batches for piece in pieces(batch)):
         words, bounds = word_hashes_of_all(list(texts(piece)))
         starts = paragraph_starts(words, bounds)
-        if not len(starts):
-            continue
-        text = np.searchsorted(bounds, starts, "right") - 1
-        shingles = windows(words, SHINGLE)[_WITHIN[:, None] + starts]
-        # Shingles side by side cover all words of a paragraph.
-        content = mix((shingles[_TILES] * _PLACES[:, None]).sum(axis=0, dtype=np.uint64)).view(np.int64)
-        slot = content & (len(recent) - 1)
-        new = recent[slot] != content
-        recent[slot] = content
-        offsets = np.append(0, np.cumsum(new * BANDS)).astype(np.int32)
+        if len(starts):
+            text = np.searchsorted(bounds, starts, "right") - 1
+            shingles = windows(words, SHINGLE)[_WITHIN[:, None] + starts]
+            # Shingles side by side cover all words of a paragraph.
+            contents = mix((shingles[_TILES] * _PLACES[:, None]).sum(axis=0, dtype=np.uint64)).view(np.int64)
+            yield piece.column("doc_id").to_numpy()[text], starts - bounds[text], contents, shingles
+
+
+def _paragraphs(batches):
+    """Every paragraph with a hash of its words."""
+    for doc_ids, starts, contents, _ in _cut(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts), pa.array(contents)], schema=_PARAGRAPHS)
+
+
+def _banded_paragraphs(batches):
+    """The paragraphs with their bands, but for those that the task has just returned."""
+    hasher = MinHasher(BANDS, ROWS)
+    recent = np.zeros(1 << 20, np.int64)
+    for doc_ids, starts, contents, shingles in _cut(batches):
+        slot = contents & (len(recent) - 1)
+        new = recent[slot] != contents
+        recent[slot] = contents
+        offsets = np.arange(new.sum() + 1, dtype=np.int32) * BANDS
         bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(_bands(hasher, shingles[:, new]).ravel()))
-        doc_ids = piece.column("doc_id").to_numpy()[text]
-        yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts - bounds[text]), pa.array(content), bands], schema=_PARAGRAPHS)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c[new]) for c in (doc_ids, starts, contents)), bands], schema=_BANDED)
 
 
 def _bands(hasher: MinHasher, shingles: np.ndarray) -> np.ndarray:
@@ -147,9 +158,12 @@ def _compare(batches):
     yield from finish(block, *held)
 
 
-def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """``content, family`` of paragraphs that are alike but not equal."""
-    banded = paragraphs.select("doc_id", "start", "content", F.explode("bands").alias("band"))
+def _families(docs: DataFrame) -> DataFrame:
+    """``content, family`` of paragraphs that are alike but not equal.
+
+    Paragraphs are cut anew here, which costs less than storing their bands.
+    """
+    banded = docs.mapInArrow(_banded_paragraphs, ddl(_BANDED)).select("doc_id", "start", "content", F.explode("bands").alias("band"))
     in_band = Window.partitionBy("band").orderBy("content")
     whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # shares the sort with lag
     variants = freeze(
@@ -182,7 +196,7 @@ def _families(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
 def _shared_paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, start, keep_id`` of every paragraph whose family has members in several documents; ``keep_id`` is the first."""
     paragraphs = freeze(docs.mapInArrow(_paragraphs, ddl(_PARAGRAPHS)), "paragraphs")
-    families = _families(docs, paragraphs)
+    families = _families(docs)
     contents = freeze(
         paragraphs.groupBy("content")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

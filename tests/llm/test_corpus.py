@@ -174,6 +174,14 @@ def test_every_copy_of_forty_words_is_found(spark):
     assert found == {k: k % 60 for k in range(120)}
 
 
+def test_passages_with_one_changed_word_are_found(spark):
+    shared = [prose(4000 + k, 56).split() for k in range(300)]
+    changed = [[*words[:28], "changed", *words[29:]] for words in shared]
+    texts = [f"{prose(5000 + k, 40)} {' '.join(words)} {prose(6000 + k, 40)}" for k, words in enumerate([*shared, *changed])]
+    found = {r.doc_id: r.keep_id for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert sum(found.get(k + 300) == k for k in range(300)) >= 270
+
+
 def test_alike_paragraphs_are_linked_though_the_smallest_document_has_another_one(spark):
     words = prose(6, 20).split()
     # One changed word at an end leaves 15 of 17 shingles, one at each end 14 of 18.
