@@ -124,10 +124,17 @@ def event_dedupe_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events_table(spark, f"{base}/events")
 
 
+def _count_arrivals(spark: SparkSession, data_dir: str, base: str) -> StreamingQuery:
+    """Below ``base``: first deliveries, late ones beside them, and hourly counts of those in time."""
+    stream = notification_stream(spark, table_stream_path(data_dir, "object_events"))
+    _run(start_event_dedupe(stream, f"{base}/events", f"{base}/dedupe-checkpoint", f"{base}/late"))
+    return _run(start_hourly_arrivals(spark, f"{base}/events", f"{base}/windows", f"{base}/windows-checkpoint"))
+
+
 def late_events_for_estate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications that came too late for the hourly counts, which the same run writes."""
     base = scratch_path(spark, "late-events")
-    stream = notification_stream(spark, table_stream_path(data_dir, "object_events"))
-    _run(start_event_dedupe(stream, f"{base}/events", f"{base}/checkpoint", f"{base}/late"))
+    _count_arrivals(spark, data_dir, base)
     return read_batches(spark, f"{base}/late", LATE_COLUMNS).select(*[c.split()[0] for c in LATE_COLUMNS.split(", ")])
 
 
@@ -191,9 +198,7 @@ def arrivals_per_window_for_estate(spark: SparkSession, data_dir: str) -> DataFr
     for windows ending after the final watermark only, and added to what the stream emitted.
     """
     base = scratch_path(spark, "arrivals")
-    stream = notification_stream(spark, table_stream_path(data_dir, "object_events"))
-    _run(start_event_dedupe(stream, f"{base}/events", f"{base}/dedupe-checkpoint", f"{base}/late"))
-    query = _run(start_hourly_arrivals(spark, f"{base}/events", f"{base}/windows", f"{base}/windows-checkpoint"))
+    query = _count_arrivals(spark, data_dir, base)
     watermark = None
     for progress in query.recentProgress:
         wm = (progress.get("eventTime") or {}).get("watermark")
