@@ -1,9 +1,11 @@
 """Similarity join on word n-gram sets: MinHash banding proposes, full sets decide.
 
 Documents with equal sets are one node from the start, so thousands of copies cost one row.
-Nodes that share a band hash form clusters; within a cluster every pair is compared on its full
-n-gram sets, in blocks of bounded size that spread over tasks. Blocks return link counts and a
-spanning forest, never all pairs.
+Nodes that share a band hash form clusters. A cluster that fits into one block is compared as a
+whole on full n-gram sets. A larger one is compared bucket by bucket, a bucket being the nodes with
+one band hash, if that takes fewer comparisons: texts that are half alike chain into clusters in which
+few pairs ever share a band. Large groups are cut into blocks of bounded size that spread over
+tasks. Blocks return link counts and a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -76,37 +78,76 @@ def spanning_roots(alike: np.ndarray) -> list[int]:
     return [find(k) for k in range(len(root))]
 
 
+_BLOCK = ["cluster", "band", "hash", "i", "j"]
+
+
 def _verify(words: int, similarity: float):
     """Link counts and a spanning forest for each pair of blocks."""
 
-    def finish(block, nodes, copies, parts, sets):
+    def finish(block, nodes, copies, parts, bands, sets):
         if len(nodes) < 2:
             return
         alike = compare_block(sets, similarity)
-        if block[1] != block[2]:  # pairs within one part are compared in a block of their own
+        _, band, _, i, j = block
+        if i != j:  # pairs within one part are compared in a block of their own
             alike &= np.array(parts)[:, None] != np.array(parts)[None, :]
+        for earlier in range(band):  # a pair counts in the first bucket that it shares
+            hashes = np.array([b[earlier] for b in bands])
+            alike &= hashes[:, None] != hashes[None, :]
         links, root = alike @ np.array(copies), spanning_roots(alike)
         for k in np.flatnonzero(links):
             yield nodes[k], int(links[k]), nodes[root[k]]
 
     def rows(batches):
-        block, held = None, ([], [], [], [])
+        block, held = None, ([], [], [], [], [])
         for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("cluster", "i", "j")), strict=True)
-            values = zip(*(batch.column(c).to_pylist() for c in ("node", "copies", "part")), texts(batch), strict=True)
-            for key, (node, copies, part, text) in zip(keys, values, strict=True):
+            keys = zip(*(batch.column(c).to_pylist() for c in _BLOCK), strict=True)
+            values = zip(*(batch.column(c).to_pylist() for c in ("node", "copies", "part", "bands")), texts(batch), strict=True)
+            for key, (node, copies, part, bands, text) in zip(keys, values, strict=True):
                 if key != block:
                     yield from finish(block, *held)
-                    block, held = key, ([], [], [], [])
+                    block, held = key, ([], [], [], [], [])
                 elif node == held[0][-1]:  # a repeated row
                     continue
-                for column, value in zip(held, (node, copies, part, shingle_set(text, words)), strict=True):
+                for column, value in zip(held, (node, copies, part, bands, shingle_set(text, words)), strict=True):
                     column.append(value)
         yield from finish(block, *held)
 
     return lambda batches: to_batches(rows(batches), _LINKS)
 
 
+def _blocks() -> F.Column:
+    """How many blocks a group needs, over its rows with ``size``."""
+    return F.ceil(F.greatest(F.count("*") / F.lit(BLOCK_DOCS), F.sum("size") / F.lit(BLOCK_SHINGLES)))
+
+
+def comparison_groups(members: DataFrame) -> DataFrame:
+    """``cluster, band, hash, blocks, node, copies, bands``: the groups in which all pairs are compared.
+
+    ``members`` has ``cluster, node, copies, size, bands``. A group is a cluster (``band`` -1) or one
+    of its buckets. Every two nodes that share a band hash meet in a group, and in one of the first
+    band that they share. Buckets with the same nodes are compared once.
+    """
+    clusters = members.groupBy("cluster").agg(_blocks().alias("blocks"), F.count("*").alias("nodes"))
+    members = freeze(members.join(clusters, "cluster"), "clusters")
+    large = members.where("blocks > 1").select("cluster", "node", "copies", "size", "bands", "nodes", F.posexplode("bands").alias("band", "hash"))
+    buckets = (
+        large.groupBy("cluster", "band", "hash")
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("content"), F.min("node").alias("least"), _blocks().alias("blocks"), F.first("nodes").alias("nodes"))
+        .where("n > 1")
+        .groupBy("cluster", "nodes", "n", "content", "least")
+        .agg(F.min(F.struct("band", "hash", "blocks")).alias("first"))
+    )
+    # Every group costs at least a block's time for each of its nodes.
+    effort = lambda nodes: F.col(nodes).cast("double") * F.greatest(F.col(nodes), F.lit(BLOCK_DOCS // 8))
+    split = buckets.groupBy("cluster", "nodes").agg(F.sum(effort("n")).alias("effort")).where(F.col("effort") < effort("nodes")).select("cluster")
+    split = freeze(split, "split")
+    chosen = buckets.join(split, "cluster", "left_semi").select("cluster", "first.*")
+    columns = ["cluster", "band", "hash", "blocks", "node", "copies", "bands"]
+    whole = members.join(split, "cluster", "left_anti").withColumns({"band": F.lit(-1), "hash": F.lit(0).cast("bigint"), "bands": F.lit(None).cast("array<bigint>")})
+    return whole.select(columns).unionByName(large.join(chosen, ["cluster", "band", "hash"]).select(columns))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``doc_id, class_id, links`` for every document.
 
@@ -132,20 +173,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     candidates = banded.join(heads, ["band", "hash"]).select(F.col("node").alias("a"), F.col("head").alias("b"))
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
 
-    members = clusters.join(sets.select("node", "copies", "size"), "node")
-    extent = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / F.lit(BLOCK_DOCS), F.sum("size") / F.lit(BLOCK_SHINGLES))).alias("blocks")
-    )
-    placed = members.join(extent, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    groups = comparison_groups(clusters.join(sets.select("node", "copies", "size", "bands"), "node"))
+    placed = groups.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     blocks = (
         placed.join(docs, placed["node"] == docs["doc_id"])
-        .select("cluster", "node", "copies", "part", "text", others.alias("other"))
+        .select("cluster", "band", "hash", "node", "copies", "part", "bands", "text", others.alias("other"))
         .withColumn("i", F.least("part", "other"))
         .withColumn("j", F.greatest("part", "other"))
-        .repartition(shuffle_partitions(spark), "cluster", "i", "j")
-        .sortWithinPartitions("cluster", "i", "j", "node")
-        .select("cluster", "i", "j", "node", "copies", "part", "text")
+        .repartition(shuffle_partitions(spark), *_BLOCK)
+        .sortWithinPartitions(*_BLOCK, "node")
+        .select(*_BLOCK, "node", "copies", "part", "bands", "text")
     )
     links = freeze(blocks.mapInArrow(_verify(words, similarity), ddl(_LINKS)), "links")
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
