@@ -184,6 +184,26 @@ def transfer_objects(
     )
 
 
+_DELETED = pa.schema([*_NAMES, ("error", pa.string())])
+
+
+def delete_from_buckets(keys: DataFrame, buckets: dict[str, Bucket], partitions: int | None = None) -> DataFrame:
+    """Delete ``bucket, key`` rows from many buckets in one job; the stored ledger has ``bucket, key, action, status, error``.
+
+    A key that is already gone counts as deleted. A failure does not stop others.
+    """
+    rows = keys.select(F.col("bucket").alias("origin"), F.col("bucket").alias("dest"), "key")
+    spread = rows.repartition(partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), "dest", "key")
+
+    def delete(row, _, target):
+        target.delete(row["key"])
+        return {}
+
+    status = F.when(F.col("error").isNull(), "done").otherwise("failed")
+    deleted = _apply(spread, buckets, buckets, delete, _DELETED)
+    return freeze(deleted.select(F.col("dest").alias("bucket"), "key", F.lit("delete").alias("action"), status.alias("status"), "error"), "deletions")
+
+
 def list_buckets(spark: SparkSession, buckets: dict[str, Bucket], style: str | None = DEFAULT_STYLE) -> DataFrame:
     """``bucket, key, size`` of all objects in scope, stored."""
     listed = [list_objects(spark, bucket, style).select(F.lit(name).alias("bucket"), "key", "size") for name, bucket in buckets.items()]
